@@ -58,13 +58,13 @@ def flatten_payload(staging: DataFrame) -> DataFrame:
     rows = with_header(staging).select("run_id", "stage_id", "header",
                                        payload_map("payload").alias("m"))
     return rows.select("run_id", "stage_id", F.explode("header").alias("key"), "m").select(
-        "run_id", "stage_id", "key", F.col("m").getItem(F.col("key")).alias("value"))
+        "run_id", "stage_id", "key", F.col("m")[F.col("key")].alias("value"))
 
 
 def cell_values(staging: DataFrame) -> DataFrame:
     """Rows with ``header`` and ``values``: the member text per header key."""
     rows = with_header(staging).withColumn("m", payload_map("payload"))
-    return rows.withColumn("values", F.transform("header", lambda k: F.col("m").getItem(k))).drop("m")
+    return rows.withColumn("values", F.transform("header", lambda k: F.col("m")[k])).drop("m")
 
 
 def csv_lines(staging: DataFrame, quote_cr: bool = False) -> DataFrame:

@@ -32,6 +32,15 @@ def csv_record(values, quote_cr: bool = True) -> Column:
     return F.array_join(F.transform(_col(values), lambda v: csv_cell(v, quote_cr)), ",")
 
 
+def csv_record_of(values: list[Column], quote_cr: bool = True) -> Column:
+    """Join a known list of cell values into one CSV record.
+
+    Unlike ``csv_record`` this needs no higher-order function, so the whole
+    expression is compiled with the rest of the stage.
+    """
+    return F.concat_ws(",", *[csv_cell(v, quote_cr) for v in values])
+
+
 def archive_name(table, cutoff, as_of, run_id) -> Column:
     """``<table>_archive_until_<yyyy-MM of cutoff in UTC>_<epoch ms>_<run>.csv``."""
     return F.concat(_col(table), F.lit("_archive_until_"), utc_month(_col(cutoff)),

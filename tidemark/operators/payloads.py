@@ -61,9 +61,19 @@ def flatten_payload(staging: DataFrame) -> DataFrame:
         "run_id", "stage_id", "key", F.col("m")[F.col("key")].alias("value"))
 
 
-def cell_values(staging: DataFrame) -> DataFrame:
-    """Rows with ``header`` and ``values``: the member text per header key."""
-    rows = with_header(staging).withColumn("m", payload_map("payload"))
+def cell_values(staging: DataFrame, header: list[str] | None = None) -> DataFrame:
+    """Rows with ``header`` and ``values``: the member text per header key.
+
+    A known header (one run) is applied as a literal; otherwise each run's
+    header is computed and joined to its rows.
+    """
+    if header is None:
+        rows = with_header(staging)
+    else:
+        rows = staging.withColumn("header", F.array(*[F.lit(k) for k in header]))
+    rows = rows.withColumn("m", payload_map("payload"))
+    if header is not None:
+        return rows.withColumn("values", F.array(*[F.col("m")[F.lit(k)] for k in header])).drop("m")
     return rows.withColumn("values", F.transform("header", lambda k: F.col("m")[k])).drop("m")
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.cells import archive_name as archive_name_expr
+from tidemark.functions.payload import payload_id
 from tidemark.functions.cutoffs import (AS_CODED, DEFAULT_MONTHS, YANGON, day_cutoff,
                                         iso_instant, month_cutoff)
 from tidemark.operators.payloads import run_rows
@@ -36,7 +37,7 @@ from tidemark.operators.reconcile import reconcile
 from tidemark.operators.selection import (assign_batches, check_batch_size,
                                           valid_expired_rows)
 from tidemark.operators.snapshot import snapshot
-from tidemark.sources.archive import write_archive
+from tidemark.sources.archive import run_header, write_archive
 from tidemark.sources.schemas import TABLE_RESULT
 from tidemark.sources.staging import append_snapshots, clear_staging, read_staging
 from tidemark.sources.tables import TableStore, path_exists
@@ -226,7 +227,6 @@ def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, d
                      records: int) -> tuple[str, DataFrame]:
     """Keep a verified archive at ``dest`` or write a fresh attempt; returns
     the archive folder and its reconcile row."""
-    from tidemark.sources.archive import run_header
     header = run_header(staging_run)
     attempt, folder = 0, dest
     while path_exists(spark, folder):
@@ -265,8 +265,11 @@ def archive_table(store: TableStore, policy: Policy, as_of, period: Period, run_
             drain_stage_batches(store, policy, asof, period, run_id, batch_size)
         staging = _staging(store, policy)
         run = run_rows(staging, run_id) if staging is not None else None
-        records = run.count() if run is not None else 0
-        staged = staged_keys(run).count() if records else 0
+        records, staged = 0, 0
+        if run is not None:
+            c = run.agg(F.count(F.lit(1)).alias("r"),
+                        F.count_distinct(payload_id("payload")).alias("k")).first()
+            records, staged = int(c["r"]), int(c["k"])
         if records == 0:
             skipped, moved = True, 0
         else:

@@ -60,8 +60,10 @@ def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column) -
     exp = (df.where(F.col(key).isNotNull() & expired(df, time_col, cutoff))
            .groupBy(key)
            .agg(F.count(F.lit(1)).alias("_e"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+    # Written as a difference so the optimizer keeps the join keyed on the key
+    # alone and reuses the partitioning of both aggregations.
     valid = (exp.join(totals, key)
-             .where((F.col("_e") == F.col("_n")) & F.col("_lo").eqNullSafe(F.col("_hi"))))
+             .where(((F.col("_e") - F.col("_n")) == 0) & F.col("_lo").eqNullSafe(F.col("_hi"))))
     return valid.select(F.col("_lo").alias(ROW)).select(f"{ROW}.*")
 
 

@@ -58,7 +58,7 @@ def test_equals_brute_force(spark, width, similarity):
 
 def test_split_families_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SHINGLES", 150)
-    monkeypatch.setattr(set_join, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(set_join, "BROADCAST_PLACES", 0)
     rows = made_up_rows(8)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = similar_documents(docs, width=4, similarity="0.85")

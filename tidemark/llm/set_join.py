@@ -31,8 +31,9 @@ PARTS = 3
 BAND_GROWTH = 1.25
 #: Shingles that one block of a family holds about.
 BLOCK_SHINGLES = 1 << 20
-#: Ids up to this number are sent to every task; more of them are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
+#: Up to this number, the places of documents in families are sent to every task
+#: (24 bytes each); more of them are joined by a shuffle.
+BROADCAST_PLACES = 4_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,35 +80,42 @@ class Signer:
         return np.concatenate(out)
 
 
-def _sign(width: int, similarity: Fraction):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = Signer(similarity)
-        first: dict[bytes, int] = {}  # of the sets met in this partition
+def _describe(width: int):
+    """The size of each text's set and two hashes of the whole set."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            sizes, twins, signed = [], [], []
-            for doc, hashes in zip(ids, shingle_sets(batch.column(1), width)):
-                key = mix(hashes).sum(dtype=np.uint64).tobytes() + mix(hashes ^ _STEP).sum(dtype=np.uint64).tobytes()
-                twin = first.setdefault(key, doc) if len(hashes) else doc
+            sizes, keys = [], []
+            for hashes in shingle_sets(batch.column(1), width):
                 sizes.append(len(hashes))
-                twins.append(twin)
-                signed.append(signer.signatures(hashes) if twin == doc else hashes[:0])
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in signed])]).astype(np.int32)
-            values = np.concatenate(signed).view(np.int64) if signed else np.empty(0, np.int64)
+                keys.append(_set_key(hashes))
+            keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(twins, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["id", "n_shingles", "twin", "signatures"])
-    return sign
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
+                ["id", "n_shingles", "key_a", "key_b"])
+    return describe
+
+
+def _set_key(hashes: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    return mix(hashes).sum(dtype=np.uint64), mix(hashes ^ _STEP).sum(dtype=np.uint64)
 
 
-def _send_sets(width: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(width: int, similarity: Fraction):
+    """Signatures of all sets; a set that the same task has signed before is left out."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(similarity)
+        done = set()
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
-    return send
+            ids, signed = [], []
+            for doc, hashes in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)):
+                if len(hashes) and (key := _set_key(hashes)) not in done:
+                    done.add(key)
+                    ids.append(doc)
+                    signed.append(signer.signatures(hashes))
+            if ids:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids, [len(x) for x in signed])),
+                     pa.array(np.concatenate(signed).view(np.int64))], ["id", "signature"])
+    return sign
 
 
 def linked(one: np.ndarray, common: np.ndarray, others: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -140,10 +148,10 @@ def spanning_links(sets: list[np.ndarray], similarity: Fraction) -> Iterator[tup
             rest_starts = np.concatenate([[0], np.cumsum(sizes[rest])])[:-1]
 
 
-def _compare(similarity: Fraction):
+def _compare(width: int, similarity: Fraction):
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_pylist()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]
+        sets = [x for part in table.column("text").chunks for x in shingle_sets(part, width)]
         links = list(spanning_links(sets, similarity))
         return pa.table({"one": pa.array([ids[a] for a, _ in links], pa.int64()),
                          "other": pa.array([ids[b] for _, b in links], pa.int64())})
@@ -163,37 +171,35 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     level = Fraction(similarity)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = texts.mapInArrow(
-        _sign(width, level), "id long, n_shingles long, twin long, signatures array<long>").checkpoint()
-    family = (signed.select("id", "n_shingles", F.explode("signatures").alias("signature"))
-              .withColumn("family", F.min("id").over(Window.partitionBy("signature")))
-              .where("family != id").select("family", "id", "n_shingles").distinct().checkpoint())
-    links = _family_links(texts, signed, family, width, level)
-    components = connected_components(
-        links.union(signed.where("twin != id").select("id", "twin")), "one", "other")
-    return (signed.select("id", "n_shingles").join(components, "id", "left")
+    sets = texts.mapInArrow(_describe(width), "id long, n_shingles long, key_a long, key_b long").checkpoint()
+    signed = texts.mapInArrow(_sign(width, level), "id long, signature long")
+    families = (signed.withColumn("family", F.min("id").over(Window.partitionBy("signature")))
+                .where("family != id").select("family", "id").distinct().checkpoint())
+    same = sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("first"), F.count("id").alias("n"))
+    repeats = sets.join(same.where("n > 1"), ["key_a", "key_b"]).select(F.col("id").alias("one"), F.col("first").alias("other"))
+    links = _family_links(texts, sets.select("id", "n_shingles"), families, width, level)
+    components = connected_components(links.union(repeats), "one", "other")
+    return (sets.select("id", "n_shingles").join(components, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id")))
 
 
-def _family_links(texts: DataFrame, signed: DataFrame, family: DataFrame, width: int,
+def _family_links(texts: DataFrame, sizes: DataFrame, families: DataFrame, width: int,
                   level: Fraction) -> DataFrame:
     """Compare the sets of each family exactly."""
-    heads = family.select("family").distinct().join(
-        signed.select(F.col("id").alias("family"), "n_shingles"), "family").select(
-        "family", F.col("family").alias("id"), "n_shingles")
-    members = family.union(heads)
+    heads = families.select("family", F.col("family").alias("id")).distinct()
+    members = families.union(heads).join(sizes, "id")
     blocks = members.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    meets = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")),
-                    lambda x: F.least(x, F.col("block")) * F.col("blocks").cast("long") + F.greatest(x, F.col("block"))))
-    members = (members.join(blocks, "family").withColumn("block", block)
-               .select("family", "id", F.explode(meets).alias("tile")).checkpoint())
-    ids = members.select("id").distinct()
-    few = ids.count() <= BROADCAST_IDS
-    wanted = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-    sets = wanted.mapInArrow(_send_sets(width), "id long, hashes binary")
-    return members.join(sets, "id").groupBy("family", "tile").applyInArrow(
-        _compare(level), "one long, other long")
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("long").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
+    tiles = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
+        others, lambda x: F.least(x, F.col("block")) * F.col("blocks") + F.greatest(x, F.col("block"))))
+    # A document has few places: no more than signatures, times the blocks of a large family.
+    places = (members.join(blocks, "family").withColumn("block", block)
+              .select("id", "family", F.explode(tiles).alias("tile"))
+              .groupBy("id").agg(F.collect_list(F.struct("family", "tile")).alias("places")).checkpoint())
+    few = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    wanted = texts.join(F.broadcast(places) if few <= BROADCAST_PLACES else places, "id")
+    return (wanted.select("id", "text", F.inline("places")).groupBy("family", "tile")
+            .applyInArrow(_compare(width, level), "one long, other long"))

@@ -1,19 +1,78 @@
 """Ready-to-run corpus jobs over a folder of `<table>.parquet` tables.
 
-Each function takes the session and the folder, and returns a DataFrame.
+Each function takes the session and the folder, and returns a DataFrame. Token jobs
+read the tokenizer from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.set_join import similar_documents
+from tidemark.llm import (decontamination, language, licences, main_text, packing, secrets, set_join,
+                          tokens, vector_links)
+
+LANGUAGES = ["de", "en", "es", "fr"]
+SEQUENCE_TOKENS = 1024
+#: Token id that ends each packed document.
+END_ID = 2
 
 
-def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in a document, with coverage and place."""
+    return licences.find_licences(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from its text, declared language and source."""
+    documents = read(spark, tables_dir, "documents")
+    return name_languages(documents, documents)
+
+
+def name_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    model = language.train_triples(labelled, LANGUAGES, "doc_id", "text", "lang")
+    return language.identify_languages(documents, model, LANGUAGES, declared_col="lang", host_col="source")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of equal label with a cosine of at least 0.98."""
+    return vector_links.similar_vectors(read(spark, tables_dir, "embeddings"), 0.98)
+
+
 def ngram_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return similar_documents(_read(spark, tables_dir, "documents"), width=4, similarity="0.85")
+    return set_join.similar_documents(read(spark, tables_dir, "documents"), width=4, similarity="0.85")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain at least 80 % of a benchmark item's five-word shingles."""
+    return decontamination.contained_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences of bounded length, as few as possible."""
+    return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_path(), END_ID, SEQUENCE_TOKENS)
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in documents, with their places."""
+    return secrets.find_secrets(read(spark, tables_dir, "documents"), path_col="source")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it outgrows one sequence."""
+    return tokens.count_tokens(read(spark, tables_dir, "documents"), tokenizer_path(), SEQUENCE_TOKENS)

@@ -8,7 +8,8 @@ out another part: similar sets share a signature for certain. The number of grou
 depends on the band of sizes; a set signs for every band in which it can have a
 smaller partner.
 
-Sets that share a signature form a family around the smallest document id in it.
+Sets that share a signature form a family around the smallest document id in it,
+and families whose heads share many signatures are joined.
 Each family compares its sets exactly, and only until they are known to hang
 together, so copies are never expanded into all pairs. A large family is cut into
 blocks, and each two blocks meet in one task.
@@ -29,6 +30,8 @@ from tidemark.llm.shingles import mix, shingle_sets
 
 PARTS = 3
 BAND_GROWTH = 1.25
+#: The share of its signatures that a head shares with that of the family it joins.
+ALIKE = 0.25
 #: Shingles that one block of a family holds about.
 BLOCK_SHINGLES = 1 << 20
 #: Up to this number, the places of documents in families are sent to every task
@@ -56,33 +59,40 @@ class Signer:
             apart = (small + large) * (s.denominator - s.numerator) // (s.denominator + s.numerator)
             self.bands.append((small, large, apart // 2 + 1 if apart else 0))
 
+    def _cells(self, size: int) -> Iterator[tuple[int, int]]:
+        """The bands in which a set of this size signs, and its signatures there."""
+        self._grow(size)
+        band = int(np.searchsorted(self.starts, size, "right")) - 1
+        while band >= 0 and size <= self.bands[band][1]:
+            yield band, max(1, self.bands[band][2] * PARTS)
+            band -= 1
+
+    def count(self, size: int) -> int:
+        return sum(cells for _, cells in self._cells(size)) if size else 0
+
     def signatures(self, hashes: np.ndarray) -> np.ndarray:
         size = len(hashes)
         if not size:
             return np.empty(0, np.uint64)
-        self._grow(size)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(mix(hashes), out=sums[1:])
         out = []
-        band = int(np.searchsorted(self.starts, size, "right")) - 1
-        while band >= 0 and size <= self.bands[band][1]:
-            groups = self.bands[band][2]
-            cells = max(1, groups * PARTS)
+        for band, cells in self._cells(size):
             bounds = np.arange(1, cells, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // cells)
             ends = np.concatenate([[0], np.searchsorted(hashes, bounds), [size]])
             value = sums[ends[1:]] - sums[ends[:-1]]
-            if groups:
-                value = value.reshape(groups, PARTS)
+            if cells > 1:
+                value = value.reshape(-1, PARTS)
                 value = (value.sum(axis=1, dtype=np.uint64)[:, None] - value).ravel()
             cell = np.arange(cells, dtype=np.uint64) + np.uint64((band + 1) << 32)
             out.append(mix(value + mix(cell * _STEP)))
-            band -= 1
         return np.concatenate(out)
 
 
-def _describe(width: int):
-    """The size of each text's set and two hashes of the whole set."""
+def _describe(width: int, similarity: Fraction):
+    """The size of each text's set, its number of signatures and two hashes of the whole set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(similarity)
         for batch in batches:
             sizes, keys = [], []
             for hashes in shingle_sets(batch.column(1), width):
@@ -90,8 +100,8 @@ def _describe(width: int):
                 keys.append(_set_key(hashes))
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
-                ["id", "n_shingles", "key_a", "key_b"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(map(signer.count, sizes), pa.int64()),
+                 pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["id", "n_shingles", "n_signatures", "key_a", "key_b"])
     return describe
 
 
@@ -171,24 +181,33 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     level = Fraction(similarity)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = texts.mapInArrow(_describe(width), "id long, n_shingles long, key_a long, key_b long").checkpoint()
+    sets = texts.mapInArrow(_describe(width, level), "id long, n_shingles long, n_signatures long, key_a long, key_b long").checkpoint()
     signed = texts.mapInArrow(_sign(width, level), "id long, signature long")
-    families = (signed.withColumn("family", F.min("id").over(Window.partitionBy("signature")))
-                .where("family != id").select("family", "id").distinct().checkpoint())
+    stars = (signed.withColumn("family", F.min("id").over(Window.partitionBy("signature")))
+             .where("family != id").groupBy("family", "id").agg(F.count(F.lit(1)).alias("shared")).checkpoint())
     same = sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("first"), F.count("id").alias("n"))
     repeats = sets.join(same.where("n > 1"), ["key_a", "key_b"]).select(F.col("id").alias("one"), F.col("first").alias("other"))
-    links = _family_links(texts, sets.select("id", "n_shingles"), families, width, level)
+    links = _family_links(texts, sets.select("id", "n_shingles"), _join_families(stars, sets), width, level)
     components = connected_components(links.union(repeats), "one", "other")
     return (sets.select("id", "n_shingles").join(components, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id")))
 
 
+def _join_families(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Let families whose heads are much alike be one, so that copies are in one family and not in many."""
+    heads = stars.select(F.col("family").alias("id")).distinct()
+    alike = stars.join(heads, "id").join(sets.select("id", "n_signatures"), "id").where(
+        F.col("shared") >= ALIKE * F.col("n_signatures"))
+    joined = connected_components(alike, "family", "id").select(F.col("id").alias("family"), "component").checkpoint()
+    return (stars.select("family", "id").union(heads.select("id", "id")).join(joined, "family", "left")
+            .select(F.coalesce("component", "family").alias("family"), "id").distinct().checkpoint())
+
+
 def _family_links(texts: DataFrame, sizes: DataFrame, families: DataFrame, width: int,
                   level: Fraction) -> DataFrame:
     """Compare the sets of each family exactly."""
-    heads = families.select("family", F.col("family").alias("id")).distinct()
-    members = families.union(heads).join(sizes, "id")
+    members = families.join(sizes, "id")
     blocks = members.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("long").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))

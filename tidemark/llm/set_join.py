@@ -4,7 +4,7 @@ Two sets of sizes a and b with Jaccard similarity of at least s differ in at mos
 (a + b)(1 - s)/(1 + s) elements. The hash range of the shingles is cut into
 groups of PARTS parts, so many groups that among any so few differences one group
 has at most one. A set therefore signs each group PARTS times, each time leaving
-out another part: similar sets share a signature for certain. The number of groups
+out another part: similar sets share a signature. The number of groups
 depends on the band of sizes; a set signs for every band in which it can have a
 smaller partner.
 
@@ -30,6 +30,8 @@ from tidemark.llm.shingles import mix, shingle_sets
 
 PARTS = 3
 BAND_GROWTH = 1.25
+#: The chance that two similar large sets share no signature, at most.
+MISSED = 1e-10
 #: The share of its signatures that a head shares with that of the family it joins.
 ALIKE = 0.25
 #: Shingles that one block of a family holds about.
@@ -41,6 +43,18 @@ BROADCAST_PLACES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def groups_for(apart: int) -> int:
+    """Groups of which one surely has at most one of `apart` differing elements.
+
+    By counting, apart // 2 + 1 always suffice. Hashes spread large differences so
+    evenly that fewer do, up to a chance of MISSED.
+    """
+    groups = np.arange(1, apart // 2 + 1)
+    few = (1 - 1 / groups) ** apart + apart / groups * (1 - 1 / groups) ** max(0, apart - 1)
+    enough = np.flatnonzero((1 - few) ** groups <= MISSED)
+    return int(groups[enough[0]]) if len(enough) else apart // 2 + (apart > 0)
+
+
 class Signer:
     """Signatures of sorted sets of 64-bit hashes for one similarity."""
 
@@ -57,7 +71,7 @@ class Signer:
             small = self.starts[-1] - 1
             large = small * s.denominator // s.numerator
             apart = (small + large) * (s.denominator - s.numerator) // (s.denominator + s.numerator)
-            self.bands.append((small, large, apart // 2 + 1 if apart else 0))
+            self.bands.append((small, large, groups_for(apart)))
 
     def _cells(self, size: int) -> Iterator[tuple[int, int]]:
         """The bands in which a set of this size signs, and its signatures there."""

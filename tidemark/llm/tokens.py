@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +54,19 @@ class _Merged(dict):
         return value
 
 
+def _word_merger(model: dict) -> Callable[[str], list[int]] | None:
+    """A faster merger of single words, for vocabularies that are numbered in the order of merging."""
+    merged = [model["vocab"].get("".join(pair.split(" ") if isinstance(pair, str) else pair)) for pair in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    # Byte-level files write each byte as a printable character: its own, or the next one from 256 on.
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in own]
+    byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if rank < 256 + len(merged)}
+    return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class WordTokenizer:
     """Counts and ids of a text's tokens as the tokenizer of a `tokenizers` file gives them."""
 
@@ -63,15 +78,18 @@ class WordTokenizer:
         special = [re.escape(x["content"]) for x in parts["added_tokens"]]
         by_word = parts["normalizer"] is None and parts["pre_tokenizer"] == _BYTE_LEVEL
         self.beyond = re.compile("|".join([*special, "[^\0-ɏ]"]) if by_word else "(?s).|$")
+        merge = _word_merger(parts["model"]) or self._encode
         whole = whole or {}
-        self.counts = _Merged(dict.fromkeys(whole, 1), lambda word: len(self._encode(word)))
-        self.words = _Merged({k: v.to_bytes(4, "little") for k, v in whole.items()}, self._packed)
+        self.counts = _Merged(dict.fromkeys(whole, 1), lambda word: len(merge(word)))
+        self.words = _Merged({k: v.to_bytes(4, "little") for k, v in whole.items()},
+                             lambda word: struct.pack(f"<{len(ids := merge(word))}I", *ids))
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _packed(self, text: str) -> bytes:
-        return b"".join(x.to_bytes(4, "little") for x in self._encode(text))
+        ids = self._encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def count(self, text: str) -> int:
         if self.beyond.search(text):

@@ -31,7 +31,7 @@ def test_ragged_payloads_share_one_header(spark):
     header = [r["key"] for r in pl.header_keys(st).orderBy("position").collect()]
     assert header == ["Z", "a", "a.b", "b", "id"]
     lines = [r["line"] for r in pl.csv_lines(st).orderBy("stage_id").collect()]
-    assert lines == [",,,x,1", "true,,,,2", ",,5,,3"]
+    assert lines == [",,,x,1", "true,,,,2", ",,5.0,,3"]
 
 
 def test_exact_numbers_and_nested_values(spark):
@@ -54,3 +54,16 @@ def test_lossy_audit_counts_nested_and_inexact(spark):
     st = _staging(spark, ['{"id":1,"big":9007199254740993,"ok":129129.93,"d":1.0E7,"o":{"a":1}}'])
     got = {r["key"]: (r["nested"], r["inexact"]) for r in pl.lossy_cell_audit(st).collect()}
     assert got == {"big": (0, 1), "o": (1, 0)}
+
+
+def test_numbers_keep_their_digits(spark):
+    st = _staging(spark, ['{"id":1,"a":262431.40,"b":-1.50e+3,"s":"1.50, \\"2.0\\"","n":{"x":1.50},"l":[1],"t":true}'])
+    vals = {r["key"]: r["value"] for r in pl.flatten_payload(st).collect()}
+    assert (vals["a"], vals["b"], vals["s"], vals["t"]) == ("262431.40", "-1.50e+3", '1.50, "2.0"', "true")
+    assert vals["l"] == "[1]"
+
+
+def test_a_text_id_fails(spark):
+    assert [r["row_key"] for r in pl.payload_key(_staging(spark, ['{"id":12}', '{"id":null}', '{}'])).collect()] == [12, None, None]
+    with pytest.raises(Exception, match="not an integer"):
+        pl.payload_key(_staging(spark, ['{"id":"12"}'])).collect()

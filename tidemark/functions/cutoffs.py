@@ -92,7 +92,7 @@ def is_first_day(as_of, tz: str = YANGON) -> Column:
 
 # A setting is a decimal number with optional sign, fraction and exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE = r"^[\s\u00a0\ufeff]+|[\s\u00a0\ufeff]+$"
+_EDGE_SPACE = r"(?U)^[\s\ufeff]+|[\s\ufeff]+$"
 
 
 def setting_number(setting) -> Column:
@@ -110,11 +110,13 @@ def parse_period(setting, default: int) -> Column:
     """Effective whole period from a raw setting.
 
     A finite value of at least 1 is floored; anything else (null, blank, 0,
-    negative, unreadable, infinite, beyond the int range) gives ``default``.
+    negative, unreadable, infinite) gives ``default``.  A period too long to
+    count fails the job: it asks to keep everything, so no default may replace it.
     """
     n = setting_number(setting)
-    usable = n.isNotNull() & (n >= 1) & (n < 2147483648.0)
-    return F.when(usable, F.floor(n).cast("int")).otherwise(F.lit(default))
+    too_long = F.raise_error(F.concat(F.lit("retention period is too long: "), _col(setting)))
+    return (F.when(n >= 2147483648.0, too_long.cast("int"))
+            .when(n >= 1, F.floor(n).cast("int")).otherwise(F.lit(default)))
 
 
 def resolve_period(months_setting, days_setting) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 PAYLOAD_MAP = "map<string,string>"
 
+# A JSON text up to its next number outside strings, and that number.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -23,7 +26,11 @@ def payload_id(payload="payload", member: str = "id") -> Column:
     Exact above 2**53.  A member that is not an integer fails the job (ANSI
     cast), so a corrupt snapshot can never be matched to the wrong row.
     """
-    return F.get_json_object(_col(payload), f"$['{member}']").cast("bigint")
+    value = F.variant_get(F.parse_json(_col(payload)), f"$['{member}']", "variant")
+    kind = F.schema_of_variant(value)
+    whole = kind.isin("BIGINT", "VOID") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    return F.when(value.isNull() | whole, value.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("payload key is not an integer: "), F.to_json(value))).cast("bigint"))
 
 
 def payload_keys(payload="payload") -> Column:
@@ -32,9 +39,13 @@ def payload_keys(payload="payload") -> Column:
 
 
 def payload_map(payload="payload") -> Column:
-    """Top-level members as text: strings unchanged, numbers with exact value,
-    true/false, nested objects and arrays as compact JSON, JSON null as null."""
-    return F.parse_json(_col(payload)).cast(PAYLOAD_MAP)
+    """Top-level members as text: strings unchanged, numbers with the payload's own
+    digits, true/false, nested objects and arrays as compact JSON, JSON null as null."""
+    by_value = F.parse_json(_col(payload)).cast(PAYLOAD_MAP)
+    # With quotes around its numbers, the payload gives them as they are written.
+    as_written = F.from_json(F.regexp_replace(_col(payload), _NUMBER, '$1"$2"'), PAYLOAD_MAP)
+    return F.map_zip_with(by_value, as_written, lambda key, value, text: F.when(
+        value.rlike(r"^[\[{]"), value).otherwise(F.coalesce(text, value)))
 
 
 def payload_members(payload="payload") -> Column:

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.cutoffs import DAY_MICROS, utc_month
 from tidemark.operators.selection import expired, select_expired
 
-# Below this many sampled rows an estimate is not trusted and the exact count
-# is taken instead (relative error of a Bernoulli sample ~ 1/sqrt(sampled)).
-MIN_SAMPLED = 40_000
-
 
 def expired_by_month(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:
     """``month, rows, keys, amount`` of expired rows by UTC month of their time."""
@@ -23,19 +19,12 @@ def expired_by_month(df: DataFrame, key: str, time_col: str, cutoff: Column) ->
         F.sum("amount").cast("decimal(38,2)").alias("amount"))
 
 
-def approx_expired_count(df: DataFrame, time_col: str, cutoff: Column,
-                         fraction: float = 0.01, seed: int = 17) -> int:
-    """Estimate of the expired row count from a Bernoulli sample.
+def approx_expired_count(df: DataFrame, time_col: str, cutoff: Column) -> int:
+    """How many rows a run would archive, before keys are validated.
 
-    Falls back to the exact count when the sample holds fewer than
-    ``MIN_SAMPLED`` expired rows, which keeps the error within 2% (or a few
-    rows for small counts).  Only the time column is read.
+    One filtered count that reads the time column alone, at every table size.
     """
-    t = df.select(time_col)
-    sampled = t.sample(fraction=fraction, seed=seed).where(expired(df, time_col, cutoff)).count()
-    if sampled >= MIN_SAMPLED:
-        return int(round(sampled / fraction))
-    return t.where(expired(df, time_col, cutoff)).count()
+    return df.select(time_col).where(expired(df, time_col, cutoff)).count()
 
 
 def age_quantiles(df: DataFrame, time_col: str, cutoff: Column, as_of: Column,

@@ -40,7 +40,7 @@ from tidemark.operators.snapshot import snapshot
 from tidemark.sources.archive import run_header, write_archive
 from tidemark.sources.schemas import TABLE_RESULT
 from tidemark.sources.staging import append_snapshots, clear_staging, read_staging
-from tidemark.sources.tables import TableStore, path_exists
+from tidemark.sources.tables import TableStore, path_exists, rename_folder
 
 
 @dataclass(frozen=True)
@@ -95,11 +95,11 @@ def run_id_for(*parts: str) -> str:
 
 
 def _source(store: TableStore, policy: Policy) -> DataFrame:
-    df = store.read(policy.source, policy.schema)
+    held = store.read(policy.source).columns  # a declared schema would add missing columns as nulls
     for c in (policy.key, policy.time_col):
-        if c not in df.columns:
+        if c not in held:
             raise ValueError(f"{policy.source}: column {c!r} is missing")
-    return df
+    return store.read(policy.source, policy.schema)
 
 
 def _staging(store: TableStore, policy: Policy) -> DataFrame | None:
@@ -194,25 +194,26 @@ def finalize_run(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
 def move_expired(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
                  batch_size: int = 10_000) -> DataFrame:
     """Legacy one-step move: stage the smallest valid expired keys, then
-    delete them from the source.  Staging is written first."""
+    delete them from the source.  Staging is written first, and a retry stages
+    only keys that the run lacks."""
     check_batch_size(batch_size)
-    spark = store.spark
     src = _source(store, policy)
     rows = valid_expired_rows(src, policy.key, policy.time_col, period.cutoff(as_of_column(as_of)))
     batch = (rows.select(F.col(policy.key).alias("row_key"), snapshot(src.columns).alias("payload"))
              .orderBy("row_key").limit(batch_size))
-    added, top = append_snapshots(store, policy.staging, batch, run_id)
-    if added == 0:
-        return spark.createDataFrame([], "row_key bigint")
-    keys = _new_keys(store, policy, run_id, top)
+    have = _run_keys(store, policy, run_id)  # staged by an attempt that stopped before its purge
+    append_snapshots(store, policy.staging, batch if have is None else batch.join(
+        have, "row_key", "left_anti"), run_id)
+    keys = batch.select("row_key")
     store.write(policy.source, purge_rows(src, policy.key, keys))
     return keys
 
 
 def _result(spark: SparkSession, policy: Policy, run_id: str, ok: bool, staged, moved,
-            skipped, cutoff: Column, period: Period, name: str | None, error: str | None) -> DataFrame:
+            skipped, cutoff: Column, period: Period | None, name: str | None, error: str | None) -> DataFrame:
     row = spark.createDataFrame(
-        [(policy.name, run_id, ok, staged, moved, skipped, period.months, period.days, name, error)],
+        [(policy.name, run_id, ok, staged, moved, skipped, period and period.months,
+          period and period.days, name, error)],
         "table_name string, run_id string, ok boolean, staged bigint, moved bigint, "
         "skipped boolean, cutoff_months int, cutoff_days int, archive_name string, error string")
     return row.withColumn("cutoff", cutoff).select(*TABLE_RESULT.fieldNames())
@@ -224,35 +225,54 @@ def _name(spark: SparkSession, policy: Policy, cutoff: Column, as_of: Column, ru
 
 
 def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, dest: str,
-                     records: int) -> tuple[str, DataFrame]:
-    """Keep a verified archive at ``dest`` or write a fresh attempt; returns
-    the archive folder and its reconcile row."""
-    header = run_header(staging_run)
-    attempt, folder = 0, dest
-    while path_exists(spark, folder):
-        check = reconcile(spark, staging_run, run_id, folder, header)
-        if check.first()["ok"]:
-            return folder, check
-        attempt += 1
-        folder = f"{dest}.attempt{attempt}"
-    write_archive(staging_run, folder, records)
-    return folder, reconcile(spark, staging_run, run_id, folder, header)
-
+                     records: int) -> None:
+    """Make sure that ``dest`` holds the run's verified archive, or fail.
 
-def archive_table(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
-                  log_table: str | None = None, batch_size: int | None = None) -> DataFrame:
-    """Archive one table (see the module docstring); returns its result row.
-
-    ``staged`` counts the distinct keys the run holds in staging, ``moved``
-    the keys deleted now.  Any failure gives ``ok = false`` with the error,
-    and nothing is deleted unless the archive verified.
+    An archive is written and verified under a name of its own and only then
+    renamed, so ``dest`` never holds one that did not verify.  What else is
+    found there is kept beside it.
     """
+    header = run_header(staging_run)
+    if path_exists(spark, dest) and reconcile(spark, staging_run, run_id, dest, header).first()["ok"]:
+        return
+    attempt = f"{dest}.attempt-{uuid.uuid4().hex[:12]}"
+    write_archive(staging_run, attempt, records)
+    c = reconcile(spark, staging_run, run_id, attempt, header).first()
+    if not c["ok"]:
+        raise RuntimeError(f"archive does not match staging (missing {c['missing']}, extra {c['extra']})")
+    if path_exists(spark, dest):
+        rename_folder(spark, dest, f"{attempt}.replaced")
+    rename_folder(spark, attempt, dest)
+
+
+@dataclass
+class Outcome:
+    """What one policy's run has reached; ``error`` is set once a step failed."""
+    policy: Policy
+    run_id: str
+    as_of: Column
+    period: Period | None
+    staged: int | None = None
+    moved: int | None = None
+    skipped: bool | None = None
+    name: str | None = None
+    error: str | None = None
+
+    def fail(self, error: Exception) -> None:
+        self.error = f"{type(error).__name__}: {error}"
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        cutoff = self.period.cutoff(self.as_of) if self.period else F.lit(None).cast("timestamp")
+        return _result(spark, self.policy, self.run_id, self.error is None, self.staged, self.moved,
+                       self.skipped, cutoff, self.period, self.name, self.error)
+
+
+def export_policy(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
+                  batch_size: int | None = None) -> Outcome:
+    """Stage, export and verify one policy's expired rows; the source stays as it is."""
     spark = store.spark
     asof = as_of_column(as_of)
-    cutoff = period.cutoff(asof)
-    staged = moved = None
-    skipped = None
-    name = None
+    out = Outcome(policy, run_id, asof, period)
     try:
         if not policy.destination:
             raise ValueError(f"{policy.name}: no destination configured")
@@ -264,30 +284,57 @@ def archive_table(store: TableStore, policy: Policy, as_of, period: Period, run_
         else:
             drain_stage_batches(store, policy, asof, period, run_id, batch_size)
         staging = _staging(store, policy)
-        run = run_rows(staging, run_id) if staging is not None else None
-        records, staged = 0, 0
-        if run is not None:
+        records, out.staged = 0, 0
+        if staging is not None:
+            run = run_rows(staging, run_id)
             c = run.agg(F.count(F.lit(1)).alias("r"),
                         F.count_distinct(payload_id("payload")).alias("k")).first()
-            records, staged = int(c["r"]), int(c["k"])
-        if records == 0:
-            skipped, moved = True, 0
+            records, out.staged = int(c["r"]), int(c["k"])
+        out.skipped = records == 0
+        if out.skipped:
+            out.moved = 0
         else:
-            name = _name(spark, policy, cutoff, asof, run_id)
-            dest = f"{policy.destination.rstrip('/')}/{name}"
-            _, check = _export_verified(spark, run, run_id, dest, records)
-            c = check.first()
-            if not c["ok"]:
-                raise RuntimeError(f"{policy.name}: archive does not match staging "
-                                   f"(missing {c['missing']}, extra {c['extra']})")
-            moved = finalize_run(store, policy, run_id).count()
-            clear_staging(store, policy.staging, run_id)
-            skipped = False
-        result = _result(spark, policy, run_id, True, staged, moved, skipped, cutoff, period,
-                         name, None)
+            out.name = _name(spark, policy, period.cutoff(asof), asof, run_id)
+            _export_verified(spark, run, run_id, f"{policy.destination.rstrip('/')}/{out.name}", records)
     except Exception as e:  # the outcome is recorded, the caller decides
-        result = _result(spark, policy, run_id, False, staged, moved, skipped, cutoff, period,
-                         name, f"{type(e).__name__}: {e}"[:2000])
+        out.fail(e)
+    return out
+
+
+def purge_exported(store: TableStore, outcomes: list[Outcome]) -> None:
+    """Delete the verified runs' keys, rewriting each source once.
+
+    All runs count against the same version of the source, so the order of the
+    policies makes no difference.
+    """
+    ready = [o for o in outcomes if o.error is None and not o.skipped]
+    for source in dict.fromkeys(o.policy.source for o in ready):
+        runs = [o for o in ready if o.policy.source == source]
+        try:
+            rest = _source(store, runs[0].policy)
+            for o in runs:
+                keys = _run_keys(store, o.policy, o.run_id)
+                o.moved = purged_keys(_source(store, o.policy), o.policy.key, keys).count()
+                rest = purge_rows(rest, o.policy.key, keys).select(*rest.columns)
+            store.write(source, rest)
+            for o in runs:
+                clear_staging(store, o.policy.staging, o.run_id)
+        except Exception as e:
+            for o in runs:
+                o.fail(e)
+
+
+def archive_table(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
+                  log_table: str | None = None, batch_size: int | None = None) -> DataFrame:
+    """Archive one table (see the module docstring); returns its result row.
+
+    ``staged`` counts the distinct keys the run holds in staging, ``moved``
+    the keys deleted now.  Any failure gives ``ok = false`` with the error,
+    and nothing is deleted unless the archive verified.
+    """
+    out = export_policy(store, policy, as_of, period, run_id, batch_size)
+    purge_exported(store, [out])
+    result = out.result(store.spark)
     if log_table:
         store.append(log_table, result)
     return result

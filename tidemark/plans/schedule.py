@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.cutoffs import (AS_CODED, DEFAULT_DAYS, DEFAULT_MONTHS, YANGON,
                                         is_first_day, parse_period)
-from tidemark.plans.archive import Period, Policy, archive_table, as_of_column, run_id_for
+from tidemark.plans.archive import (Outcome, Period, Policy, as_of_column, export_policy,
+                                    purge_exported, run_id_for)
+from tidemark.sources.schemas import TABLE_RESULT
 from tidemark.sources.tables import TableStore
 
 NOT_FIRST_DAY = "not-first-day-yangon"
@@ -33,7 +35,10 @@ def archive_tables(store: TableStore, policies: Iterable[Row | dict], invocation
                    months_setting=None, days_setting=None, boundary: str = AS_CODED,
                    tz: str = YANGON, log_table: str | None = None,
                    destination_root: str | None = None, schemas: dict | None = None) -> DataFrame:
-    """Run ``archive_table`` for every policy under one invocation.
+    """Archive by every policy under one invocation.
+
+    All policies are exported and verified before any source changes, and each
+    source is then purged once, so no policy's result depends on another.
 
     A policy with no destination or a missing source table fails before any
     data is touched; a failing policy is recorded and the others still run.
@@ -49,14 +54,19 @@ def archive_tables(store: TableStore, policies: Iterable[Row | dict], invocation
         policy = Policy(name=p["policy_name"], source=p["source_table"], key=p["key_column"],
                         time_col=p["time_column"], staging=p["staging_table"], destination=folder,
                         schema=(schemas or {}).get(p["source_table"]))
-        period = _settings(store, months_setting, days_setting, p.get("months_setting"))
-        period = Period(period.mode, period.n, boundary, tz)
         run_id = run_id_for(invocation_id, policy.name)
-        row = archive_table(store, policy, as_of, period, run_id, log_table=None)
-        out.append(row.select(F.lit(invocation_id).alias("invocation_id"), "*"))
-    result = out[0]
-    for r in out[1:]:
-        result = result.unionByName(r)
+        try:
+            period = _settings(store, months_setting, days_setting, p.get("months_setting"))
+        except Exception as e:  # an unusable period fails its own policy only
+            out.append(Outcome(policy, run_id, as_of_column(as_of), None))
+            out[-1].fail(e)
+            continue
+        out.append(export_policy(store, policy, as_of, Period(period.mode, period.n, boundary, tz), run_id))
+    purge_exported(store, out)
+    result = store.spark.createDataFrame([], TABLE_RESULT)
+    for o in out:
+        result = result.unionByName(o.result(store.spark))
+    result = result.select(F.lit(invocation_id).alias("invocation_id"), "*")
     if log_table:
         store.append(log_table, result)
     return result

@@ -77,6 +77,12 @@ def scan_table(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).parquet(path)
 
 
+def rename_folder(spark: SparkSession, old: str, new: str) -> None:
+    source, fs = _fs(spark, old)
+    if not fs.rename(source, _fs(spark, new)[0]):
+        raise OSError(f"{old} can't be renamed to {new}")
+
+
 class TableStore:
     """A folder of versioned Parquet tables (see the module docstring)."""
 

@@ -107,8 +107,12 @@ def _compare(cosine: float):
         if rows.column("tile_a")[0].as_py() != rows.column("tile_b")[0].as_py():
             near &= block[:, None] != block  # pairs inside a block meet in a tile of their own
         one, other = np.nonzero(near)
-        buckets = _buckets(closest_axes(units))
-        first = _meets(buckets, one, other)
+        if len(one):
+            used = np.union1d(one, other)
+            buckets = _buckets(closest_axes(units[used]))
+            first = _meets(buckets, np.searchsorted(used, one), np.searchsorted(used, other))
+        else:
+            first = np.empty((0, 2), np.int64)
         here = (first == [rows.column("table")[0].as_py(), rows.column("bucket")[0].as_py()]).all(axis=1)
         one, other = one[here], other[here]
         links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))

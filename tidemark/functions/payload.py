@@ -53,10 +53,32 @@ def payload_members(payload="payload") -> Column:
     return F.parse_json(_col(payload)).cast("map<string,variant>")
 
 
+def number_value(text) -> Column:
+    """A decimal number as text that is the same for all ways to write its value.
+
+    It holds the digits without outer zeros and the power of ten, so it is exact at any length.
+    """
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    fraction = part(r"[.]([0-9]*)")
+    digits = F.regexp_replace(F.concat(part("^-?([0-9]+)"), fraction), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    power = (F.coalesce(part("[eE]([+-]?[0-9]+)$").try_cast("bigint"), F.lit(0))
+             - F.length(fraction) + F.length(digits) - F.length(short))
+    return F.when(short == "", "0").otherwise(F.concat(part("^(-?)"), short, F.lit("e"), power.cast("string")))
+
+
 def canonical_json(payload="payload") -> Column:
-    """A spelling of a JSON document that ignores spacing, member order and
-    number formatting, so equal documents compare equal as text."""
-    return F.to_json(F.parse_json(_col(payload)))
+    """A text that is the same for equal JSON documents: spacing, member order and
+    the way to write a number's value do not matter.
+
+    Numbers are marked by U+0001 and listed by value after the document without them.
+    """
+    marked = F.to_json(F.parse_json(F.regexp_replace(_col(payload), _NUMBER, r'$1"\\u0001$2"')))
+    number = r'"\\u0001([0-9.eE+-]+)"'
+    values = F.transform(F.regexp_extract_all(marked, F.lit(number)), number_value)
+    return F.concat_ws(" ", F.regexp_replace(marked, number, "0"), F.array_join(values, " "))
 
 
 def utf16_order(text) -> Column:

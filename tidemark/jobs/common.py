@@ -54,14 +54,11 @@ def policy(source: str, destination: str | None = None) -> Policy:
 
 
 def largest_run(staging: DataFrame) -> str:
-    """The run with the most staging rows (ties: the smallest run id).
-
-    Only one row per run reaches the driver.
-    """
-    counts = staging.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not counts:
+    """The run with the most staging rows (ties: the smallest run id)."""
+    row = staging.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").first()
+    if row is None:
         raise ValueError("staging holds no runs")
-    return sorted(counts, key=lambda r: (-r["n"], r["run_id"]))[0]["run_id"]
+    return row["run_id"]
 
 
 def new_run_id(job: str) -> str:

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cells import csv_cell, csv_record
-from tidemark.functions.payload import (payload_id, payload_keys, payload_map,
+from tidemark.functions.payload import (number_value, payload_id, payload_keys, payload_map,
                                         payload_members, sort_utf16, utf16_order)
 
 
+SHARES = 64
+
+
 def with_row_key(staging: DataFrame) -> DataFrame:
     return staging.withColumn("row_key", payload_id("payload"))
 
@@ -46,8 +49,13 @@ def header_arrays(staging: DataFrame) -> DataFrame:
 
 
 def with_header(staging: DataFrame) -> DataFrame:
-    """Attach each run's header array to its rows."""
-    return staging.join(header_arrays(staging), "run_id")
+    """Attach each run's header array to its rows.
+
+    A run can hold most rows, so its rows meet copies of the header in SHARES places.
+    """
+    headers = header_arrays(staging).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = staging.withColumn("_share", F.pmod(F.xxhash64("stage_id"), F.lit(SHARES)).cast("int"))
+    return rows.join(headers, ["run_id", "_share"]).drop("_share")
 
 
 def flatten_payload(staging: DataFrame) -> DataFrame:
@@ -119,16 +127,15 @@ def lossy_cell_audit(staging: DataFrame) -> DataFrame:
 
     ``nested`` counts objects and arrays.  ``inexact`` counts numbers whose
     value changes when read as the nearest double (compared by value with the
-    shortest decimal that round-trips that double).
+    shortest decimal that round-trips that double), whatever their length.
     """
-    members = staging.select("run_id", F.explode(payload_members("payload")).alias("key", "v"))
-    kind = F.schema_of_variant("v")
-    text = F.col("v").cast("string")
+    typed = F.map_zip_with(payload_members("payload"), payload_map("payload"), lambda key, value, text: F.struct(
+        F.schema_of_variant(value).alias("kind"), text.alias("text")))
+    members = staging.select("run_id", F.explode(typed).alias("key", "v"))
+    kind, text = F.col("v.kind"), F.col("v.text")
     is_nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    exact = text.try_cast("decimal(38,10)")
-    rounded = text.try_cast("double").cast("string").try_cast("decimal(38,10)")
-    inexact = is_number & ~F.coalesce(exact == rounded, F.lit(False))
+    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+    inexact = is_number & (number_value(text) != number_value(text.try_cast("double").cast("string")))
     return (members.groupBy("run_id", "key")
             .agg(F.sum(is_nested.cast("bigint")).alias("nested"),
                  F.sum(inexact.cast("bigint")).alias("inexact"))

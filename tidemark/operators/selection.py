@@ -83,22 +83,21 @@ def check_batch_size(batch_size: int | None) -> None:
         raise ValueError(f"batch_size must be at least 1, got {batch_size}")
 
 
-def key_ranks(keys: DataFrame, key: str = "row_key", partitions: int | None = None) -> DataFrame:
-    """Ascending 1-based rank of each distinct key, without a global window.
+def with_rank(rows: DataFrame, by: str, partitions: int | None = None) -> DataFrame:
+    """Add ``rank``, each row's 1-based place in the order of ``by``, without a global window.
 
-    Keys are range-partitioned and sorted within each partition; the position
+    Rows are range-partitioned and sorted within each partition; the position
     inside a partition comes from ``monotonically_increasing_id`` (consecutive
     within a partition), and each partition's offset from a running sum over
-    the per-partition counts, a table with one row per partition.  The ranked
-    keys are checkpointed first so counting and numbering see the same rows.
+    the per-partition counts, a table with one row per partition.  The rows
+    are checkpointed first so counting and numbering see the same ones.
     """
-    spark = keys.sparkSession
+    spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (keys.select(F.col(key).alias("row_key"))
-               .repartitionByRange(n, "row_key").sortWithinPartitions("row_key")
+    ordered = (rows.repartitionByRange(n, by).sortWithinPartitions(by)
                .withColumn("_id", F.monotonically_increasing_id()))
     ordered = ordered.select(
-        "row_key",
+        *rows.columns,
         F.shiftright("_id", 33).alias("_part"),
         F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")).checkpoint()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
@@ -108,7 +107,12 @@ def key_ranks(keys: DataFrame, key: str = "row_key", partitions: int | None = No
         .alias("_off"))
     offsets = offsets.select("_part", F.coalesce("_off", F.lit(0)).alias("_off"))
     return (ordered.join(F.broadcast(offsets), "_part")
-            .select("row_key", (F.col("_off") + F.col("_pos") + 1).alias("rank")))
+            .select(*rows.columns, (F.col("_off") + F.col("_pos") + 1).alias("rank")))
+
+
+def key_ranks(keys: DataFrame, key: str = "row_key", partitions: int | None = None) -> DataFrame:
+    """``row_key, rank``: the ascending 1-based rank of each distinct key."""
+    return with_rank(keys.select(F.col(key).alias("row_key")), "row_key", partitions)
 
 
 def assign_batches(keys: DataFrame, n: int, key: str = "row_key") -> DataFrame:

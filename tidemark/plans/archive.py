@@ -30,12 +30,11 @@ from pyspark.sql.types import StructType
 from tidemark.functions.cells import archive_name as archive_name_expr
 from tidemark.functions.payload import payload_id
 from tidemark.functions.cutoffs import (AS_CODED, DEFAULT_MONTHS, YANGON, day_cutoff,
-                                        iso_instant, month_cutoff)
+                                        floor_div, iso_instant, month_cutoff)
 from tidemark.operators.payloads import run_rows
 from tidemark.operators.purge import purge_rows, purged_keys, staged_keys
 from tidemark.operators.reconcile import reconcile
-from tidemark.operators.selection import (assign_batches, check_batch_size,
-                                          valid_expired_rows)
+from tidemark.operators.selection import check_batch_size, valid_expired_rows
 from tidemark.operators.snapshot import snapshot
 from tidemark.sources.archive import run_header, write_archive
 from tidemark.sources.schemas import TABLE_RESULT
@@ -46,7 +45,11 @@ from tidemark.sources.tables import TableStore, path_exists, rename_folder
 @dataclass(frozen=True)
 class Policy:
     """What to archive: a source table, its key and time column, its staging
-    table and the folder that receives archives."""
+    table and the folder that receives archives.
+
+    Set ``ignores_case`` if whoever reads the archives takes column names that
+    differ only by letter case for one; runs with such columns are then refused.
+    """
     name: str
     source: str
     key: str
@@ -54,6 +57,7 @@ class Policy:
     staging: str
     destination: str | None
     schema: StructType | None = None
+    ignores_case: bool = False
 
 
 @dataclass(frozen=True)
@@ -149,32 +153,23 @@ def drain_stage_batches(store: TableStore, policy: Policy, as_of, period: Period
                         batch_size: int) -> DataFrame:
     """Stage in rounds of the ``batch_size`` smallest unstaged keys.
 
-    Candidates are ranked once (``assign_batches``) and written partitioned by
-    round, so each round appends one partition; rounds stop after the first
-    short round.  Returns ``round, size, min_key, max_key``.
+    All rounds are appended at once.  Stage ids follow the keys' order without
+    gaps, so they tell a key's round.  Returns ``round, size, min_key, max_key``;
+    the last round is the one that falls short, empty if need be.
     """
     check_batch_size(batch_size)
-    spark = store.spark
     snaps = candidate_snapshots(store, policy, period.cutoff(as_of_column(as_of)), run_id)
-    batches = assign_batches(snaps.select("row_key"), batch_size)
-    work = f"{policy.staging}__rounds_{run_id}"
-    store.write(work, snaps.join(batches, "row_key"), partition_by=["batch"])
-    planned = store.read(work)
-    stats = {r["batch"]: r for r in planned.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_key").alias("lo"),
-        F.max("row_key").alias("hi")).collect()}
-    out, i = [], 0
-    while True:
-        s = stats.get(i)
-        size = int(s["n"]) if s else 0
-        if size:
-            append_snapshots(store, policy.staging,
-                             planned.where(F.col("batch") == F.lit(i)), run_id)
-        out.append((i, size, s["lo"] if s else None, s["hi"] if s else None))
-        if size < batch_size:
-            break
-        i += 1
-    return spark.createDataFrame(out, "round int, size bigint, min_key bigint, max_key bigint")
+    added, top = append_snapshots(store, policy.staging, snaps, run_id)
+    empty = store.spark.createDataFrame([(added // batch_size, 0, None, None)],
+                                        "round int, size bigint, min_key bigint, max_key bigint")
+    if added == 0:
+        return empty
+    fresh = run_rows(read_staging(store, policy.staging), run_id).where(F.col("stage_id") > F.lit(top))
+    rounds = (fresh.select(floor_div(F.col("stage_id") - F.lit(top + 1), batch_size).cast("int").alias("round"),
+                           payload_id("payload").alias("row_key"))
+              .groupBy("round").agg(F.count(F.lit(1)).alias("size"), F.min("row_key").alias("min_key"),
+                                    F.max("row_key").alias("max_key")))
+    return rounds if added % batch_size else rounds.unionByName(empty)
 
 
 def finalize_run(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
@@ -225,7 +220,7 @@ def _name(spark: SparkSession, policy: Policy, cutoff: Column, as_of: Column, ru
 
 
 def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, dest: str,
-                     records: int) -> None:
+                     records: int, ignores_case: bool) -> None:
     """Make sure that ``dest`` holds the run's verified archive, or fail.
 
     An archive is written and verified under a name of its own and only then
@@ -236,7 +231,7 @@ def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, d
     if path_exists(spark, dest) and reconcile(spark, staging_run, run_id, dest, header).first()["ok"]:
         return
     attempt = f"{dest}.attempt-{uuid.uuid4().hex[:12]}"
-    write_archive(staging_run, attempt, records)
+    write_archive(staging_run, attempt, records, ignores_case=ignores_case)
     c = reconcile(spark, staging_run, run_id, attempt, header).first()
     if not c["ok"]:
         raise RuntimeError(f"archive does not match staging (missing {c['missing']}, extra {c['extra']})")
@@ -295,7 +290,8 @@ def export_policy(store: TableStore, policy: Policy, as_of, period: Period, run_
             out.moved = 0
         else:
             out.name = _name(spark, policy, period.cutoff(asof), asof, run_id)
-            _export_verified(spark, run, run_id, f"{policy.destination.rstrip('/')}/{out.name}", records)
+            _export_verified(spark, run, run_id, f"{policy.destination.rstrip('/')}/{out.name}", records,
+                             policy.ignores_case)
     except Exception as e:  # the outcome is recorded, the caller decides
         out.fail(e)
     return out

@@ -7,10 +7,10 @@ run prunes to its partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.selection import with_rank
 from tidemark.sources.schemas import STAGING
 from tidemark.sources.tables import TableStore
 
@@ -40,27 +40,20 @@ def append_snapshots(store: TableStore, table: str, snaps: DataFrame, run_id: st
     Returns the number of rows added and the largest stage id before the
     append (new rows have larger ids).
 
-    ``row_key`` must be unique in ``snaps``.  New stage ids are
-    ``max(stage_id) + 1 + (row_key - min(row_key))``: unique, above every
-    existing id and ascending in key order, computed from two scalars rather
-    than a global row number.
+    ``row_key`` must be unique in ``snaps``.  New stage ids follow the largest
+    existing one without gaps, in key order.
     """
-    snaps = snaps.select("row_key", "payload").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = snaps.agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("lo")).first()
-        if stats["n"] == 0:
-            return 0, 0
-        top = 0
-        if store.exists(table):
-            top = read_staging(store, table).agg(F.max("stage_id")).first()[0] or 0
-        rows = snaps.select(
-            (F.lit(top + 1) + F.col("row_key") - F.lit(stats["lo"])).cast("bigint").alias("stage_id"),
-            F.lit(run_id).alias("run_id"), "payload",
-            F.current_timestamp().alias("staged_at"))
-        store.append(table, rows, PARTITION_BY)
-        return int(stats["n"]), int(top)
-    finally:
-        snaps.unpersist()
+    ranked = with_rank(snaps.select("row_key", "payload"), "row_key")
+    added = ranked.agg(F.max("rank")).first()[0] or 0
+    if added == 0:
+        return 0, 0
+    top = 0
+    if store.exists(table):
+        top = read_staging(store, table).agg(F.max("stage_id")).first()[0] or 0
+    store.append(table, ranked.select(
+        (F.lit(top) + F.col("rank")).cast("bigint").alias("stage_id"), F.lit(run_id).alias("run_id"),
+        "payload", F.current_timestamp().alias("staged_at")), PARTITION_BY)
+    return int(added), int(top)
 
 
 def without_runs(staging: DataFrame, runs: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):

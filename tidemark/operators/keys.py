@@ -1,40 +1,28 @@
 """Source key audits: null keys and keys shared by differing rows.
 
-Rows are told apart by a fingerprint of their full JSON rendering (nulls
-included), so the audit shuffles two narrow columns instead of whole rows.
-The fingerprint joins a 64-bit and a 32-bit hash of the rendering.
+Rows are compared whole, by the rule that archive runs go by, and only where
+several rows hold the same key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.snapshot import snapshot
+from tidemark.operators.selection import compare_rows
 
 
-def row_fingerprint(columns: list[str]) -> Column:
-    text = snapshot(columns)
-    return F.struct(F.xxhash64(text).alias("h64"), F.hash(text).alias("h32"))
-
-
-def key_versions(df: DataFrame, key: str) -> DataFrame:
-    """``row_key, rows, versions`` per key; the null key is one group."""
-    fp = df.select(F.col(key).alias("row_key"), row_fingerprint(df.columns).alias("_fp"))
-    per_version = fp.groupBy("row_key", "_fp").agg(F.count(F.lit(1)).alias("_c"))
-    return per_version.groupBy("row_key").agg(
-        F.sum("_c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions"))
+def invalid_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is null or also held by a differing row."""
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    conflicting = compare_rows(df, key, repeated).where("not _equal").select(key)
+    return df.where(F.col(key).isNull()).unionByName(df.join(conflicting, key, "left_semi"))
 
 
-def invalid_keys(df: DataFrame, key: str) -> DataFrame:
-    """``row_key, reason, rows, versions`` for the null key and conflicting keys."""
-    v = key_versions(df, key)
-    bad = v.where(F.col("row_key").isNull() | (F.col("versions") >= 2))
+def invalid_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``row_key, reason, rows, versions`` for each key of ``invalid_rows``."""
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     reason = F.when(F.col("row_key").isNull(), F.lit("null_key")).otherwise(F.lit("conflicting_key"))
-    return bad.select("row_key", reason.alias("reason"), "rows", "versions")
-
-
-def invalid_rows(df: DataFrame, key: str, bad: DataFrame) -> DataFrame:
-    """Source rows whose key is null or listed in ``bad.row_key``."""
-    conflicting = bad.where(F.col("row_key").isNotNull()).select(F.col("row_key").alias(key))
-    return df.where(F.col(key).isNull()).unionByName(df.join(conflicting, key, "left_semi"))
+    return versions.groupBy(F.col(key).alias("row_key")).agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")).select(
+        "row_key", reason.alias("reason"), "rows", "versions")

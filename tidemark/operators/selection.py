@@ -40,31 +40,34 @@ def select_retained(df: DataFrame, time_col: str, cutoff: Column) -> DataFrame:
     return df.where(~F.coalesce(expired(df, time_col, cutoff), F.lit(False)))
 
 
-def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:
-    """One row per valid expired key, all columns, exact.
+def key_counts(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:
+    """Per key, null included: ``_n`` rows, ``_old`` expired ones and ``_timeless`` ones."""
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(expired(df, time_col, cutoff), 1)).alias("_old"),
+        F.count(F.when(F.col(time_col).isNull(), 1)).alias("_timeless"))
+
 
-    A key with rows on both sides of the cutoff cannot be valid (its rows
-    differ in time), so validity is settled by two aggregations that share
-    the key partitioning:
+def compare_rows(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """For each of ``keys``, one of its rows as ``_row``, and whether all are ``_equal`` to it."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return (df.join(keys.select(key), key, "left_semi").groupBy(key)
+            .agg(F.min(row).alias(ROW), F.max(row).alias("_last"))
+            .select(key, ROW, F.col(ROW).eqNullSafe(F.col("_last")).alias("_equal")))
 
-    * a count of rows per key over the whole table (key column only), and
-    * over expired rows only, the count and the smallest and largest whole row.
 
-    The key is valid when every row holding it expired and the smallest and
-    largest rows are equal.  Only expired rows are shuffled in full; the
-    surviving row is the snapshot to stage.
+def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:
+    """One row per valid expired key, all columns, exact.
+
+    Most keys have a single row and need no comparison, so rows are counted per
+    key on the key and time alone.  Whole rows are compared only for keys that
+    several rows hold, all of them expired: a key with rows on both sides of the
+    cutoff cannot be valid, as its rows differ in time.
     """
-    cols = df.columns
-    totals = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    row = F.struct(*[F.col(c) for c in cols])
-    exp = (df.where(F.col(key).isNotNull() & expired(df, time_col, cutoff))
-           .groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_e"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
-    # Written as a difference so the optimizer keeps the join keyed on the key
-    # alone and reuses the partitioning of both aggregations.
-    valid = (exp.join(totals, key)
-             .where(((F.col("_e") - F.col("_n")) == 0) & F.col("_lo").eqNullSafe(F.col("_hi"))))
-    return valid.select(F.col("_lo").alias(ROW)).select(f"{ROW}.*")
+    repeated = key_counts(df, key, time_col, cutoff).where(F.col(key).isNotNull() & (F.col("_n") > 1))
+    old = select_expired(df, time_col, cutoff).where(F.col(key).isNotNull())
+    single = old.join(repeated.select(key), key, "left_anti").select(*df.columns)
+    compared = compare_rows(old, key, repeated.where(F.col("_n") == F.col("_old")))
+    return single.unionByName(compared.where("_equal").select(f"{ROW}.*"))
 
 
 def valid_expired_keys(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:

@@ -32,7 +32,7 @@ from tidemark.functions.payload import payload_id
 from tidemark.functions.cutoffs import (AS_CODED, DEFAULT_MONTHS, YANGON, day_cutoff,
                                         floor_div, iso_instant, month_cutoff)
 from tidemark.operators.payloads import run_rows
-from tidemark.operators.purge import purge_rows, purged_keys, staged_keys
+from tidemark.operators.purge import purge_rows, purged_keys, staged_keys, unchanged_only_keys
 from tidemark.operators.reconcile import reconcile
 from tidemark.operators.selection import check_batch_size, valid_expired_rows
 from tidemark.operators.snapshot import snapshot
@@ -49,6 +49,8 @@ class Policy:
 
     Set ``ignores_case`` if whoever reads the archives takes column names that
     differ only by letter case for one; runs with such columns are then refused.
+    With ``unchanged_only``, a row that changed after it was staged stays in the
+    source, to be archived again by the next run.
     """
     name: str
     source: str
@@ -58,6 +60,7 @@ class Policy:
     destination: str | None
     schema: StructType | None = None
     ignores_case: bool = False
+    unchanged_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,14 @@ def _run_keys(store: TableStore, policy: Policy, run_id: str) -> DataFrame | Non
     return None if staging is None else staged_keys(run_rows(staging, run_id))
 
 
+def _keys_to_purge(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
+    """The keys that a verified run deletes, written once as payloads are costly to parse."""
+    if not policy.unchanged_only:
+        return _run_keys(store, policy, run_id).checkpoint()
+    source = _source(store, policy)
+    return unchanged_only_keys(run_rows(_staging(store, policy), run_id), source, policy.key, source.schema).checkpoint()
+
+
 def candidate_snapshots(store: TableStore, policy: Policy, cutoff: Column, run_id: str) -> DataFrame:
     """``row_key, payload`` of valid expired keys that the run has not staged."""
     src = _source(store, policy)
@@ -231,7 +242,7 @@ def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, d
     if path_exists(spark, dest) and reconcile(spark, staging_run, run_id, dest, header).first()["ok"]:
         return
     attempt = f"{dest}.attempt-{uuid.uuid4().hex[:12]}"
-    write_archive(staging_run, attempt, records, ignores_case=ignores_case)
+    write_archive(staging_run, attempt, records, ignores_case=ignores_case, header=header)
     c = reconcile(spark, staging_run, run_id, attempt, header).first()
     if not c["ok"]:
         raise RuntimeError(f"archive does not match staging (missing {c['missing']}, extra {c['extra']})")
@@ -256,10 +267,13 @@ class Outcome:
     def fail(self, error: Exception) -> None:
         self.error = f"{type(error).__name__}: {error}"
 
+    @property
+    def cutoff(self) -> Column:
+        return self.period.cutoff(self.as_of) if self.period else F.lit(None).cast("timestamp")
+
     def result(self, spark: SparkSession) -> DataFrame:
-        cutoff = self.period.cutoff(self.as_of) if self.period else F.lit(None).cast("timestamp")
         return _result(spark, self.policy, self.run_id, self.error is None, self.staged, self.moved,
-                       self.skipped, cutoff, self.period, self.name, self.error)
+                       self.skipped, self.cutoff, self.period, self.name, self.error)
 
 
 def export_policy(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
@@ -309,7 +323,7 @@ def purge_exported(store: TableStore, outcomes: list[Outcome]) -> None:
         try:
             rest = _source(store, runs[0].policy)
             for o in runs:
-                keys = _run_keys(store, o.policy, o.run_id)
+                keys = _keys_to_purge(store, o.policy, o.run_id)
                 o.moved = purged_keys(_source(store, o.policy), o.policy.key, keys).count()
                 rest = purge_rows(rest, o.policy.key, keys).select(*rest.columns)
             store.write(source, rest)

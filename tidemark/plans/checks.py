@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.cutoffs import DEFAULT_BATCH_SIZE, DEFAULT_MONTHS, parse_period
-from tidemark.operators.keys import invalid_keys, invalid_rows, key_versions
+from tidemark.operators.keys import invalid_keys, invalid_rows
 from tidemark.operators.payloads import run_rows
 from tidemark.operators.purge import staged_keys
-from tidemark.operators.selection import expired, valid_expired_keys
+from tidemark.operators.selection import ROW, compare_rows, expired, key_counts
 from tidemark.plans.archive import Policy, finalize_run
 from tidemark.sources.staging import read_staging
 from tidemark.sources.tables import TableStore
@@ -32,25 +32,29 @@ def dry_run_counts(df: DataFrame, key: str, time_col: str, cutoff: Column) -> di
     Returns ``rows, expired, retained, null_time, invalid_rows,
     archivable_keys`` (only these scalars reach the driver).
     """
-    c = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(expired(df, time_col, cutoff), 1)).alias("expired"),
-        F.count(F.when(F.col(time_col).isNull(), 1)).alias("null_time")).first()
-    versions = key_versions(df, key)
-    bad = versions.where(F.col("row_key").isNull() | (F.col("versions") >= 2)).agg(
-        F.sum("rows")).first()[0] or 0
-    keys = valid_expired_keys(df, key, time_col, cutoff).count()
-    return {"rows": c["rows"], "expired": c["expired"], "retained": c["rows"] - c["expired"],
-            "null_time": c["null_time"], "invalid_rows": int(bad), "archivable_keys": keys}
+    counts = key_counts(df, key, time_col, cutoff)
+    has_key = F.col(key).isNotNull()
+    c = counts.agg(
+        F.sum("_n").alias("rows"), F.sum("_old").alias("expired"), F.sum("_timeless").alias("null_time"),
+        F.sum(F.when(~has_key, F.col("_n"))).alias("no_key"),
+        F.count(F.when(has_key & (F.col("_n") == 1) & (F.col("_old") == 1), 1)).alias("single")).first()
+    repeated = counts.where(has_key & (F.col("_n") > 1))
+    compared = compare_rows(df, key, repeated).select(key, "_equal", F.col(f"{ROW}.{time_col}").alias(time_col))
+    r = compared.join(repeated.select(key, "_n"), key).agg(
+        F.sum(F.when(~F.col("_equal"), F.col("_n"))).alias("conflicting"),
+        F.count(F.when(F.col("_equal") & expired(compared, time_col, cutoff), 1)).alias("valid")).first()
+    rows, old = c["rows"] or 0, c["expired"] or 0
+    return {"rows": rows, "expired": old, "retained": rows - old, "null_time": c["null_time"] or 0,
+            "invalid_rows": (c["no_key"] or 0) + (r["conflicting"] or 0),
+            "archivable_keys": c["single"] + r["valid"]}
 
 
 def quarantine_invalid_keys(store: TableStore, table: str, df: DataFrame, key: str,
                             quarantine: str) -> DataFrame:
     """Write rows with a null or conflicting key to ``quarantine``; return the
     per-key summary ``row_key, reason, rows, versions``."""
-    bad = invalid_keys(df, key)
-    store.write(quarantine, invalid_rows(df, key, bad))
-    return bad
+    store.write(quarantine, invalid_rows(df, key).select(*df.columns))
+    return invalid_keys(store.read(quarantine, df.schema), key)
 
 
 def purge_audit(store: TableStore, policy: Policy, run_id: str) -> DataFrame:

@@ -162,3 +162,10 @@ def test_rows_changed_after_staging_can_stay(spark, scratch, tables):
     row = archive_table(store, policy, "2025-06-30T17:35:00Z", Period(), "stopped").first()
     assert (row["ok"], row["staged"], row["moved"]) == (True, 5, 3), row["error"]
     assert _ids(store.read("payment_txns")) == [0, 2, 4, 4, 5, 9]
+
+
+def test_overdue_rows_and_distinct_keys(spark, tables):
+    assert _rows(history.retention_compliance(spark, tables), "table_name", "overdue", "late", "other") == [
+        ("ChargeRequests", 0, 0, 0), ("Transactions", 9, 0, 9)]
+    assert _rows(staging.approx_distinct_staged_keys(spark, tables), "run_id", "rows", "keys") == [
+        ("finished", 1, 1), ("purged", 1, 1), ("stopped", 3, 3)]

@@ -2,6 +2,7 @@
 
 import random
 
+from tidemark.llm import secrets as scan
 from tidemark.llm.secrets import REDACTED, find_secrets, redact
 
 
@@ -39,3 +40,21 @@ def test_secrets_go_and_all_else_stays(spark):
 def test_tables_without_findings(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(none).collect() == [] and redact(none, find_secrets(none)).collect() == []
+
+
+def test_rare_secrets_are_found_among_many_harmless_strings(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TRAINING_FINDINGS", 20)
+    rng = random.Random(3)
+    # Made-up card numbers, each of its own or all copies of one, and two made-up passwords.
+    cards = ["".join(rng.choices("0123456789", k=rng.randrange(12, 30))) for _ in range(400)]
+    for harmless in (cards, cards[:1] * 400):
+        texts = [f"card {c} of " + "x" * rng.randrange(9) for c in harmless] + ["password=a1b2c3d4e5f60718", "password=0f1e2d3c4b5a6978"]
+        found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r["doc_id"] for r in found.collect()} == {400, 401}
+
+
+def test_labels_of_one_kind_drop_no_evident_secret(spark):
+    docs = spark.createDataFrame([(1, "password=a1b2c3d4e5f60718"), (2, "card 4207051279108084")], "doc_id long, text string")  # made up
+    for label in (0.0, 1.0):
+        labelled = scan.find_candidates(docs).selectExpr("features", f"double({label}) as label")
+        assert [r["doc_id"] for r in find_secrets(docs, labelled).collect()] == [1]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.joins import sent_if_small
 
-#: Labelled findings that the forest is trained on, at most.
-TRAINING_FINDINGS = 20_000
+#: Findings of each label that the forest is trained on, at most.
+TRAINING_FINDINGS = 10_000
 #: Up to this number, documents with secrets are sent to every task when texts are redacted.
 BROADCAST_DOCUMENTS = 500_000
 #: Characters kept on each side of a finding, to judge it by its neighbours.
@@ -100,15 +100,17 @@ def label_by_form(findings: DataFrame) -> DataFrame:
 def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add `probability`, the forest's belief that a finding is a secret.
 
-    `labelled` has `features` and `label` (1 a secret, 0 not); at most
-    TRAINING_FINDINGS of them, picked by hash, are used. If all have one label, every
-    finding gets it, and without any labelled finding none counts as a secret.
+    `labelled` has `features` and `label` (1 a secret, 0 not). Findings with equal
+    features count once, and each label has a sample of its own, picked by hash: so
+    neither rare secrets nor strings with many copies are crowded out. A forest can't
+    learn from one label alone; findings are then judged by their form.
     """
-    sample = (labelled.where("label is not null").select("features", "label")
-              .orderBy(F.xxhash64("features", "label")).limit(TRAINING_FINDINGS).checkpoint())
-    labels = [r["label"] for r in sample.select("label").distinct().collect()]
-    if len(labels) < 2:
-        return findings.withColumn("probability", F.lit(labels[0] if labels else 0.0))
+    distinct = labelled.where("label is not null").select("features", F.col("label").cast("double")).distinct()
+    secret, harmless = (distinct.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(TRAINING_FINDINGS)
+                        for label in (1, 0))
+    sample = secret.union(harmless).checkpoint()
+    if sample.select("label").distinct().count() < 2:
+        return label_by_form(findings).withColumnRenamed("label", "probability")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featuresCol="vector").fit(
         sample.withColumn("vector", array_to_vector("features")))
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))

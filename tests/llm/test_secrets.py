@@ -58,3 +58,18 @@ def test_labels_of_one_kind_drop_no_evident_secret(spark):
     for label in (0.0, 1.0):
         labelled = scan.find_candidates(docs).selectExpr("features", f"double({label}) as label")
         assert [r["doc_id"] for r in find_secrets(docs, labelled).collect()] == [1]
+
+
+def test_values_of_any_form_assigned_to_a_credential_are_found(spark):
+    # Made-up credentials, and the text that each leaves.
+    secret = [("password=hunter2 and more", "hunter2"), ('secret="correct-horse-battery";', "correct-horse-battery"),
+              ("pwd=Tr0ub4dor&3", "Tr0ub4dor&3"), ('{"db_password": "two words, é!", "user": "me"}', "two words, é!"),
+              ("Password: swordfish.", "swordfish"), ("SECRET_KEY='a\\'b'", "a\\'b"), ("PASSWORD1=123456\nUSER=me", "123456"),
+              ("Authorization: Bearer abc1.def", "abc1.def"), ("token=https://h.example/a1b2c3d4e5f6a7b8?x", "https://h.example/a1b2c3d4e5f6a7b8?x"),
+              ("password=${DB:-a1b2c3d4e5f6a7b8}", None), ("password=''", None), ("password: ${DB_PASSWORD}", None),
+              ("max_tokens = 1024", None), ("token: noun", None), ('{"token": "größe"}', None), ("PWD=/home/me", None), ("tokenizer=fast", None), ("token = read_token(path)", None)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(secret)], "doc_id long, text string")
+    found = find_secrets(docs).checkpoint()
+    assert {r["doc_id"]: r["value"] for r in found.collect()} == {i: v for i, (_, v) in enumerate(secret) if v}
+    assert {r["doc_id"]: r["text"] for r in redact(docs, found).collect()} == {
+        i: t.replace(v, REDACTED) if v else t for i, (t, v) in enumerate(secret)}

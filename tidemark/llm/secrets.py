@@ -1,8 +1,8 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Any run of 12 or more key characters with a digit in it is a candidate. Most rules
-that find secrets this way also find card numbers, hashes and other harmless ids;
-a random forest trained from labelled findings tells them apart by the length,
+Every value assigned to a credential's name is a candidate, and so is any run of 12 or
+more key characters with a digit in it. Most rules that find secrets this way also find
+card numbers, hashes, placeholders and other harmless strings; a random forest trained from labelled findings tells them apart by the length,
 the changes between kinds of characters, the share of dictionary words, the path
 and the neighbouring words.
 """
@@ -25,7 +25,9 @@ TRAINING_FINDINGS = 10_000
 #: Up to this number, documents with secrets are sent to every task when texts are redacted.
 BROADCAST_DOCUMENTS = 500_000
 #: Characters kept on each side of a finding, to judge it by its neighbours.
-NEIGHBOURS = 40
+NEIGHBOURS = 60
+#: Characters before a sign of assignment in which a credential's name ends.
+NAME_REACH = 40
 REDACTED = "[secret removed]"
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -35,6 +37,21 @@ _CREDENTIAL = re.compile(r"(?i)passw|passwd|pwd|secret|token|api.?key|access.?ke
 _HARMLESS_PATH = re.compile(r"(?i)test|example|sample|mock|fixture|\.lock|vendor|doc")
 _WORDS = re.compile(r"(?i)example|sample|dummy|change|your|here|test|key|token|secret|user|name|file|image|page|"
                     r"index|the|and|ing|tion|http|www|com|org|data|value|null|default|version|release|order|card")
+# A credential's name up to the value that is assigned to it.
+_PASSWORD = r"(?:passw(?:or)?d|passphrase|passwort|pwd)"
+_NAME_END = r"s?(?:[_.-]?(?:key|base|value|string|hash|[0-9]+))*[\\\"'`\])]*\s*"
+_ASSIGNS = r"[=:]+>?[^\S\n]*(?:(?:bearer|basic)[^\S\n]+)?"
+_NAMED = re.compile(f"(?i)(?:{_PASSWORD}|secret|token|api.?key|access.?key|private.?key|credential|authori[sz]ation){_NAME_END}$")
+_NAMED_PASSWORD = re.compile(f"(?i){_PASSWORD}{_NAME_END}{_ASSIGNS}[\"'`]?$")
+_NAMED_TOKEN = re.compile(f"(?i)token{_NAME_END}{_ASSIGNS}[\"'`]?$")
+_ASSIGNMENT = re.compile(f"(?i){_ASSIGNS}")
+_ASSIGNED = re.compile(f"{_NAMED.pattern[:-1]}{_ASSIGNS}[\"'`]?$")
+_VALUE = re.compile(r"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1|(?P<bare>[^\s"'`]\S*?)(?=[.,;:)\]}"'`]*(?:\s|$))""")
+# Values that stand for a secret without being one, and code or paths that lead to one.
+_PLACEHOLDER = re.compile(r"(?i)^(\$?\{.*\}?|\$\(.*|\$[A-Z_]+|%.*%|<.*>|\[[\w ]*\]?|[*x.?_-]+|null|none|nil|undefined|true|false|str|string|text|"
+                          r"bool|boolean|int|integer|number|required|optional|password|secret|token)$")
+_CODE = re.compile(r"^([A-Za-z_.]+[(\[].*|[A-Za-z_]+(\.[A-Za-z_]+)+|/(home|usr|var|etc|tmp|root|opt|run|mnt|srv|app|Users)(/.*)?)$")
+_WORD_OR_NUMBER = re.compile(r"^([^\s0-9!-/:-@\[-\^`{-~]+|[0-9.,]+)$")
 # Fixed forms of keys that providers hand out, each with its public prefix.
 _PROVIDER_KEY = r"^(AKIA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9A-Za-z]{16,})$"
 
@@ -57,9 +74,38 @@ def features(value: str, before: str, after: str, path: str) -> list[float]:
         float(bool(_CREDENTIAL.search(before))),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(bool(_CREDENTIAL.search(after))),
+        float(bool(_ASSIGNED.search(before))),
+        float(bool(_NAMED_PASSWORD.search(before))),
+        float(bool(_NAMED_TOKEN.search(before))),
+        float(before.endswith(("'", '"', "`"))),
+        float(bool(_PLACEHOLDER.search(value) or _CODE.search(value))),
+        float(bool(_WORD_OR_NUMBER.search(value))),
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order and apart from each other."""
+    runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    spans: list[tuple[int, int]] = []
+    for sign in _ASSIGNMENT.finditer(text):
+        if spans and sign.start() < spans[-1][1] or not _NAMED.search(text[max(0, sign.start() - NAME_REACH):sign.start()]):
+            continue
+        if value := _VALUE.match(text, sign.end()):
+            start, end = value.span(value.lastgroup)
+            # A key within a placeholder, as its default, is a candidate of its own.
+            if not (_PLACEHOLDER.search(text[start:end]) and any(start <= a < end for a, _ in runs)):
+                spans.append((start, end))
+    taken = iter(spans)
+    value_span = next(taken, None)
+    apart = []
+    for a, b in runs:
+        while value_span and value_span[1] <= a:
+            value_span = next(taken, None)
+        if not value_span or b <= value_span[0]:
+            apart.append((a, b))
+    return sorted(spans + apart)
+
+
 def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path_col: str | None = None) -> DataFrame:
     """All candidate strings of the whole texts, with place, neighbours and features.
@@ -70,13 +116,11 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             rows = []
             for doc, text, path in zip(*(c.to_pylist() for c in batch.columns)):
-                for match in _CANDIDATE.finditer(text or ""):
-                    if _DIGIT.search(match[0]):
-                        before = text[max(0, match.start() - NEIGHBOURS):match.start()]
-                        after = text[match.end():match.end() + NEIGHBOURS]
-                        rows.append({"id": doc, "start": match.start(), "length": len(match[0]), "value": match[0],
-                                     "before": before, "after": after, "path": path or "",
-                                     "features": features(match[0], before, after, path or "")})
+                for start, end in candidate_spans(text or ""):
+                    value, before, after = text[start:end], text[max(0, start - NEIGHBOURS):start], text[end:end + NEIGHBOURS]
+                    rows.append({"id": doc, "start": start, "length": end - start, "value": value,
+                                 "before": before, "after": after, "path": path or "",
+                                 "features": features(value, before, after, path or "")})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("value", pa.string()),
@@ -89,12 +133,17 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 def label_by_form(findings: DataFrame) -> DataFrame:
     """Label findings that speak for themselves, to train on where nobody has labelled any.
 
-    A provider's fixed form, or an assignment to a credential's name, is a secret (1);
-    bare digits, and strings that nothing assigns or introduces, are not (0).
+    A provider's fixed form, or a value assigned to a credential's name, is a secret
+    (1). Placeholders, code that fetches a secret, and strings that nothing assigns are
+    not (0), nor are single words and numbers as in `token: "noun"` or `secret = name`,
+    if no quotes or password's name speak for them.
     """
-    assigned = F.col("before").rlike(r"(?i)(passw(or)?d|pwd|secret|token|api.?key|credential)[\"']?\s*[=:]\s*[\"']?$")
-    return findings.withColumn("label", (F.col("value").rlike(_PROVIDER_KEY) | (assigned & ~F.col("value").rlike(
-        "^[0-9]+$"))).cast("double"))
+    value, before = F.col("value"), F.col("before")
+    bare = ~before.rlike("[\"'`]$")
+    harmless = (value.rlike(_PLACEHOLDER.pattern) | bare & value.rlike(_CODE.pattern)
+                | value.rlike(_WORD_OR_NUMBER.pattern) & (
+                    before.rlike(_NAMED_TOKEN.pattern) | bare & ~before.rlike(_NAMED_PASSWORD.pattern)))
+    return findings.withColumn("label", (value.rlike(_PROVIDER_KEY) | before.rlike(_ASSIGNED.pattern) & ~harmless).cast("double"))
 
 
 def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -110,7 +159,7 @@ def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
                         for label in (1, 0))
     sample = secret.union(harmless).checkpoint()
     if sample.select("label").distinct().count() < 2:
-        return label_by_form(findings).withColumnRenamed("label", "probability")
+        return label_by_form(findings).select(*findings.columns, F.col("label").alias("probability"))
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featuresCol="vector").fit(
         sample.withColumn("vector", array_to_vector("features")))
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))
@@ -122,10 +171,14 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
     """Find secrets in whole texts: `doc_id`, `start`, `length`, `value`, `probability`.
 
     Without `labelled` findings the forest trains on those of the documents that
-    label_by_form can label.
+    label_by_form can label, and those that are secrets by their form stay secrets.
     """
     found = find_candidates(documents, id_col, text_col, path_col).checkpoint()
-    judged = judge(found, label_by_form(found) if labelled is None else labelled)
+    if labelled is None:
+        found = label_by_form(found)
+        judged = judge(found, found).withColumn("probability", F.greatest("label", "probability"))
+    else:
+        judged = judge(found, labelled)
     return judged.where(F.col("probability") >= threshold).select(
         F.col("id").alias("doc_id"), "start", "length", "value", "probability")
 

@@ -1,7 +1,9 @@
 """Licence notices in made-up texts, and the alignment against a plain longest common subsequence."""
 
 import random
+from pathlib import Path
 
+from tidemark.llm import licences
 from tidemark.llm.licences import BAND, NOTICES, align, find_licences
 
 
@@ -42,3 +44,16 @@ def test_notices_are_found_with_their_spans(spark):
     assert got[1][:2] == (2, "MIT") and 0.8 < got[1][2] < 1 and got[1][3:] == (0, len(changed))
     assert [x for x in got if x[0] == 6] == [(6, "GPL-3.0", 1.0, 0, end), (6, "GPL-3.0", 1.0, end + 3 + start, 2 * end + 3 + start)]
     assert {x[0] for x in got} == {1, 2, 6}
+
+
+def test_short_statements_and_whole_licences_are_found(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    whole = {name: (folder / f"{name}.txt").read_text().strip() for name in ("MIT", "ISC", "BSD-2-Clause", "GPL-3.0", "LGPL-3.0")}
+    texts = {"MIT-released": "Released under the MIT License", "AGPL-header": NOTICES["AGPL-header"], "GPL-header": NOTICES["GPL-header"],
+             "EPL-2.0": NOTICES["EPL-2.0"], "CC-BY-SA-4.0-short": "Licensed under CC BY-SA 4.0",
+             **{f"{name}-text": text for name, text in whole.items()}}
+    rows = [(i, f"Über words. {text}. More words.") for i, text in enumerate(texts.values())]
+    rows.append((99, "Released under the Unheard-of License"))
+    got = sorted(map(tuple, find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert [x[:3] for x in got] == [(i, name, 1.0) for i, name in enumerate(texts)]
+    assert all(x[3] == 12 and x[4] >= 12 + len(text) - 4 for x, text in zip(got, texts.values()))

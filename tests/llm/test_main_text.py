@@ -2,6 +2,7 @@
 
 import random
 
+from tidemark.llm import main_text
 from tidemark.llm.main_text import extract_main_text, repeated_words
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
@@ -37,3 +38,15 @@ def test_repeats_equal_brute_force():
             others = set().union(*(r for j, r in enumerate(runs) if j != k))
             starts = [i for i in range(len(stream) - 3) if tuple(stream[i:i + 4]) in others]
             assert mask.tolist() == [any(s <= i < s + 4 for s in starts) for i in range(len(stream))]
+
+
+def test_large_hosts_lose_the_same_runs_as_small_ones(spark, monkeypatch):
+    rng = random.Random(4)
+    rare = "this passage stands on only two of the many pages of the host"
+    pages = [(i, f"http://{'ab'[i % 2]}.example/{i}", "<p>" + " ".join(rng.choices("uvwxyz", k=rng.randrange(40))) + f"<p>{i} " +
+              (rare if i in (3, 77) else "") + f" {i}") for i in range(90)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    small = sorted(map(tuple, extract_main_text(docs).collect()))
+    monkeypatch.setattr(main_text, "PAGES_TOGETHER", 4)
+    assert sorted(map(tuple, extract_main_text(docs).collect())) == small
+    assert not any(rare in text for _, _, text, _ in small)

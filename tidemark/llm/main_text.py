@@ -4,7 +4,8 @@ Pages that mark their article (<article>, <main>) are taken at their word: its t
 is kept whole, also where other pages repeat it. On other pages, what the host says
 again and again is not main text. The token streams of a host's pages are put one
 after another in a suffix array; runs that occur on several pages are removed, and
-the words that are left stay, in page order.
+the words that are left stay, in page order. Hosts with too many pages for one array
+count the pages of each run instead, with the same result.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import sent_if_small
+
 #: Words that a repeated run has at least; a power of two.
 REPEATED_WORDS = 8
-#: Pages of a host whose streams are searched together; more pages make more groups.
+#: Pages of a host whose streams are searched in one suffix array, at most.
 PAGES_TOGETHER = 2_000
+#: Up to this number, repeated runs (8 bytes each) are sent to every task.
+BROADCAST_RUNS = 2_000_000
 
 # Elements that hold no main text, wherever they are.
 _CHROME = frozenset("nav header footer aside form script style noscript template button select textarea iframe svg "
@@ -152,6 +157,40 @@ def _drop_repeats(pages: pa.Table) -> pa.Table:
     return pa.table({"page": pages.column("page"), "url": pages.column("url"), "text": pa.array(kept, pa.string())})
 
 
+def _drop_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the runs that begin at the words `starts` out of each text."""
+    for batch in batches:
+        kept = []
+        for text, starts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            words = text.split()
+            again = np.zeros(len(words), bool)
+            for start in starts or ():
+                again[start:start + REPEATED_WORDS] = True
+            kept.append(" ".join(w for w, a in zip(words, again) if not a))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())], ["page", "url", "text"])
+
+
+def drop_repeats_of_large_hosts(pages: DataFrame) -> DataFrame:
+    """Remove runs that several pages of a host have, wherever those pages lie.
+
+    Takes `page`, `url`, `text` and `host`, and returns the first three.
+    """
+    pages = pages.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    words = F.split("text", " ")
+    hashes = F.when(F.size("words") >= REPEATED_WORDS, F.transform(
+        F.sequence(F.lit(1), F.size("words") - (REPEATED_WORDS - 1)),
+        lambda i: F.xxhash64("host", *[F.element_at("words", i + k) for k in range(REPEATED_WORDS)])))
+    runs = pages.select("row", "host", words.alias("words")).select("row", hashes.alias("runs"))
+    repeated = (runs.select(F.explode(F.array_distinct("runs")).alias("run")).groupBy("run").count()
+                .where("count > 1").select("run").checkpoint())
+    # A page has at most as many starts as words.
+    starts = (runs.select("row", F.posexplode("runs").alias("start", "run"))
+              .join(sent_if_small(repeated, BROADCAST_RUNS), "run", "left_semi")
+              .groupBy("row").agg(F.collect_list("start").alias("starts")))
+    return pages.join(starts, "row", "left").select("page", "url", "text", "starts").mapInArrow(
+        _drop_runs, "page long, url string, text string")
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Extract the main text of every page from its whole HTML.
 
@@ -171,8 +210,11 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         read, "page long, url string, text string, marked boolean").checkpoint()
     loose = read_pages.where("not marked").withColumn("host", F.lower(F.regexp_extract(
         F.coalesce("url", F.lit("")), "^[a-z+]+://([^/?#]*)", 1)))
-    groups = loose.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_TOGETHER).alias("groups"))
-    cleaned = (loose.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page"), F.col("groups")))
-               .groupBy("host", "group").applyInArrow(_drop_repeats, "page long, url string, text string"))
+    large = loose.groupBy("host").count().where(F.col("count") > PAGES_TOGETHER).select("host").checkpoint()
+    cleaned = loose.join(large, "host", "left_anti").groupBy("host").applyInArrow(
+        _drop_repeats, "page long, url string, text string")
+    if not large.isEmpty():
+        cleaned = cleaned.union(drop_repeats_of_large_hosts(
+            loose.join(F.broadcast(large), "host", "left_semi").select("page", "url", "text", "host")))
     return (read_pages.where("marked").select("page", "url", "text").union(cleaned)
             .select(F.col("page").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars")))

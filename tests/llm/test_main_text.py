@@ -3,7 +3,7 @@
 import random
 
 from tidemark.llm import main_text
-from tidemark.llm.main_text import extract_main_text, repeated_words
+from tidemark.llm.main_text import extract_main_text, read_page, repeated_words
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
 <div class="ad">Buy <div>now</div> cheap</div><article><h1>Title &amp; more</h1><p>First <b>bo</b>ld
@@ -50,3 +50,13 @@ def test_large_hosts_lose_the_same_runs_as_small_ones(spark, monkeypatch):
     monkeypatch.setattr(main_text, "PAGES_TOGETHER", 4)
     assert sorted(map(tuple, extract_main_text(docs).collect())) == small
     assert not any(rare in text for _, _, text, _ in small)
+
+
+def test_valid_pages_keep_their_texts():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>T</title><noscript><img src=x>no</noscript><style>p{}</style>"
+    assert read_page(f"{head}<body><article><p>Text</article>") == ("Text", True)
+    assert read_page(f"{head}<p>Text") == ("Text", False)
+    assert read_page(f"{head}</head><body><p>Text</body></html>") == ("Text", False)
+    parts = "".join(f'<section id="{x}"><h2>{x}</h2></section>' for x in ("related-work", "notices", "related-posts", "comments"))
+    assert read_page(f"<article>{parts}</article>") == ("related-work notices", True)
+    assert read_page('<div id="cookie-notice-2">We use cookies</div><article>Text</article>') == ("Text", True)

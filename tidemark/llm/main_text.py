@@ -28,14 +28,20 @@ PAGES_TOGETHER = 2_000
 #: Up to this number, repeated runs (8 bytes each) are sent to every task.
 BROADCAST_RUNS = 2_000_000
 
-# Elements that hold no main text, wherever they are.
+# Elements that hold no main text, wherever they are. A head is not among them, as its end may be
+# left out; all of its elements that hold text are.
 _CHROME = frozenset("nav header footer aside form script style noscript template button select textarea iframe svg "
-                    "canvas object audio video dialog menu head title".split())
+                    "canvas object audio video dialog menu title".split())
 _CHROME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 # Words in the class or id of an element that say the same of it.
 _CHROME_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored promo banner menu nav navbar navigation "
                           "breadcrumb breadcrumbs sidebar footer header cookie cookies consent notice notices newsletter "
                           "subscribe share sharing social related popup modal comment comments disqus".split())
+# In an article, an id is often made from a heading ("related-work", "notices"). There it counts only if
+# it has no other words than these and those above, and one that tells it from a heading.
+_PART_WORDS = frozenset("area bar block box container form links list posts section slot widget wrapper".split())
+_NO_HEADINGS = frozenset("ad ads advert adverts sponsored promo nav navbar breadcrumb breadcrumbs sidebar newsletter subscribe "
+                         "popup modal comment comments disqus".split())
 _BOXES = frozenset("div section article ul ol dl table p span figure details fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
@@ -77,12 +83,13 @@ class _Page(HTMLParser):
         if not self.skipped and tag not in _INLINE:
             self._end_block()
 
-    @staticmethod
-    def _is_chrome(tag: str, attrs: dict[str, str | None]) -> bool:
+    def _is_chrome(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if (attrs.get("role") or "").lower() in _CHROME_ROLES:
             return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        return tag in _BOXES and not _CHROME_WORDS.isdisjoint(re.split("[^a-z0-9]+", names))
+        kinds, name = (set(re.findall("[a-z0-9]+", (attrs.get(x) or "").lower())) for x in ("class", "id"))
+        if self.article and not (name <= _CHROME_WORDS | _PART_WORDS and name & (_NO_HEADINGS | _PART_WORDS)):
+            name = set()
+        return tag in _BOXES and not _CHROME_WORDS.isdisjoint(kinds | name)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:

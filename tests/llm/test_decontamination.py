@@ -41,3 +41,11 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
     assert contained_items(docs, items).collect() == []
+
+
+def test_items_without_spaces_are_found(spark):
+    items = [(1, "哪一座城市是这个国家的首都"), (2, "この国の首都はどこですか"), (3, "เมืองหลวงของประเทศนี้คือเมืองใด")]
+    docs = [(i, f"以上{text}以下 and more") for i, text in items] + [(4, "这是另一个没有关系的句子")]
+    got = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in got.collect()) == [(i, i, 1.0) for i in (1, 2, 3)]

@@ -22,9 +22,13 @@ from tidemark.llm.joins import sent_if_small
 BROADCAST_HASHES = 2_000_000
 
 
+# Scripts that are written without spaces between words.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: str) -> Column:
-    """Words of a text: runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
+    """Words of a text: runs of letters and digits, in lower case, and single letters of unspaced scripts."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(F.col(text), _UNSPACED, " $1 ")), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(words: Column, width: int) -> Column:
@@ -46,8 +50,8 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, width: int = 5,
                     item_text_col: str = "text") -> DataFrame:
     """Find benchmark items whose shingles a document contains.
 
-    Words are runs of letters and digits in lower case, and a shingle is `width` of
-    them. Returns one row per document and contained item: `doc_id`, `item_id`,
+    Words are runs of letters and digits in lower case, or single letters in scripts
+    written without spaces, and a shingle is `width` of them. Returns one row per document and contained item: `doc_id`, `item_id`,
     `n_shared` and `n_item` (distinct shingles shared and in the item) and
     `containment`, at least the asked share. Null texts and texts of fewer than
     `width` words are contained in nothing and contain nothing.

@@ -22,8 +22,8 @@ from tidemark.llm.joins import sent_if_small
 BROADCAST_HASHES = 2_000_000
 
 
-# Scripts that are written without spaces between words.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Scripts that are written without spaces between words; all begin at U+0E00, which is quicker to tell.
+_UNSPACED = r"(?=[\u0E00-\x{10FFFF}])([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _words(text: str) -> Column:

@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, language, licences, main_text, packing, secrets, set_join,
-                          tokens, vector_links)
+from tidemark.llm import (decontamination, language, licences, main_text, packing, repetition, secrets, set_join,
+                          tokens, vector_links, whitening)
 
 LANGUAGES = ["de", "en", "es", "fr"]
 SEQUENCE_TOKENS = 1024
@@ -76,3 +77,26 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it outgrows one sequence."""
     return tokens.count_tokens(read(spark, tables_dir, "documents"), tokenizer_path(), SEQUENCE_TOKENS)
+
+
+def judge_repetition(documents: DataFrame) -> DataFrame:
+    """Keep documents that have ten words or more and don't repeat themselves.
+
+    `base_failed` is true for texts of under ten words, and where repeated runs of five
+    words hold over a fifth of the words. `kept` also asks for flag_repetitive's verdict.
+    """
+    measures = repetition.flag_repetitive(documents).withColumn("n_repeat_words", F.col("run_words")[0])
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return measures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"),
+                           "dup_line_chars", "run_chars")
+
+
+def quality_by_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether it is kept."""
+    return judge_repetition(read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"), most=32)

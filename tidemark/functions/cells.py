@@ -3,7 +3,8 @@
 Two quoting rules exist.  The original cell rule quotes a value holding a
 double quote, a comma or LF, and leaves a lone CR bare.  The export rule also
 quotes CR, so every written record reads back unchanged.  In both, null and
-empty give an empty cell, inner quotes are doubled and nothing is trimmed.
+empty give an empty cell, inner quotes are doubled and nothing is trimmed.  An
+archive that tells null from empty text puts quotes around the empty one.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def csv_cell(value, quote_cr: bool = True) -> Column:
+def csv_cell(value, quote_cr: bool = True, quote_empty: bool = False) -> Column:
     v = _col(value)
     needs = v.contains('"') | v.contains(",") | v.contains("\n")
     if quote_cr:
         needs = needs | v.contains("\r")
+    if quote_empty:
+        needs = needs | (v == "")
     quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(v.isNull(), F.lit("")).when(needs, quoted).otherwise(v)
 
@@ -32,13 +35,13 @@ def csv_record(values, quote_cr: bool = True) -> Column:
     return F.array_join(F.transform(_col(values), lambda v: csv_cell(v, quote_cr)), ",")
 
 
-def csv_record_of(values: list[Column], quote_cr: bool = True) -> Column:
+def csv_record_of(values: list[Column], quote_cr: bool = True, quote_empty: bool = False) -> Column:
     """Join a known list of cell values into one CSV record.
 
     Unlike ``csv_record`` this needs no higher-order function, so the whole
     expression is compiled with the rest of the stage.
     """
-    return F.concat_ws(",", *[csv_cell(v, quote_cr) for v in values])
+    return F.concat_ws(",", *[csv_cell(v, quote_cr, quote_empty) for v in values])
 
 
 def archive_name(table, cutoff, as_of, run_id) -> Column:

@@ -81,6 +81,11 @@ def canonical_json(payload="payload") -> Column:
     return F.concat_ws(" ", F.regexp_replace(marked, number, "0"), F.array_join(values, " "))
 
 
+def json_value(text) -> Column:
+    """``canonical_json`` of a text that is JSON, and any other text as it is."""
+    return F.when(F.try_parse_json(_col(text)).isNotNull(), canonical_json(text)).otherwise(_col(text))
+
+
 def utf16_order(text) -> Column:
     """Sort key that orders strings by UTF-16 code units (JavaScript order)."""
     return F.encode(_col(text), "UTF-16BE")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.archive import Period, Policy, run_id_for
-from tidemark.sources.schemas import (CHARGE_REQUESTS, PAYMENT_TXNS, POLICIES, RUN_RESULTS,
+from tidemark.sources.schemas import (ARCHIVE_PARTS, CHARGE_REQUESTS, PAYMENT_TXNS, POLICIES, RUN_RESULTS,
                                       SOURCES, STAGING, STAGING_OF)
 from tidemark.sources.tables import TableStore, path_exists, scan_table, work_root
 
@@ -20,7 +20,7 @@ BATCH_SIZE = 10_000
 
 SCHEMAS = {"payment_txns": PAYMENT_TXNS, "charge_requests": CHARGE_REQUESTS,
            "txn_staging": STAGING, "charge_staging": STAGING,
-           "run_results": RUN_RESULTS, "retention_policies": POLICIES}
+           "run_results": RUN_RESULTS, "retention_policies": POLICIES, "archive_parts": ARCHIVE_PARTS}
 
 # Run-log names of the two source tables, as the result documents use them.
 LOG_NAMES = {"payment_txns": "Transactions", "charge_requests": "ChargeRequests"}

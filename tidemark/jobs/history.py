@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import cutoffs as cf
 from tidemark.jobs.common import LOG_NAMES, SOURCES, new_store, read
+from tidemark.operators import gaps
 from tidemark.operators import run_results as rr
 from tidemark.operators.selection import expired
 from tidemark.sources.run_log import append_run_log, merge_run_log
@@ -131,3 +132,13 @@ def retention_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     for o in out[1:]:
         result = result.unionByName(o)
     return result
+
+
+def archive_retry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export attempts of every run, and which of them was verified."""
+    return gaps.retry_history(read(spark, tables_dir, "archive_parts"))
+
+
+def missed_archive_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a deployment did not archive a table, and when it next did."""
+    return gaps.missed_months(read(spark, tables_dir, "run_results"))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cutoffs import DEFAULT_MONTHS, month_cutoff, parse_period
-from tidemark.jobs.common import AS_OF, BATCH_SIZE, PERIOD, SOURCES, new_run_id, new_store, read
+from tidemark.jobs.common import AS_OF, BATCH_SIZE, PERIOD, SOURCES, STAGING_OF, new_run_id, new_store, read
 from tidemark.operators import estimates as est
 from tidemark.operators import selection as sel
+from tidemark.operators.gaps import key_gaps
+from tidemark.operators.purge import staged_keys
+from tidemark.operators.replay import replay_monthly_runs
 from tidemark.operators.snapshot import snapshot_rows as snapshot_rows_op
 from tidemark.plans import checks
 from tidemark.plans.archive import as_of_column
@@ -133,3 +136,20 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         q = est.age_quantiles(read(spark, tables_dir, name), time_col, _cutoff(), as_of_column(AS_OF))
         out.append(q.select(F.lit(name).alias("table_name"), "q", "age_days"))
     return _union(out)
+
+
+def compare_retention_periods(spark: SparkSession, tables_dir: str, months=(3, 6, 12)) -> DataFrame:
+    """Rows that each monthly run would have moved and left under each candidate period."""
+    return _union([replay_monthly_runs(read(spark, tables_dir, name), SOURCES[name][2], "ingested_at", list(months))
+                   .select(F.lit(name).alias("table_name"), "*") for name in TABLES])
+
+
+def lost_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of ids that neither a source nor its staged snapshots hold."""
+    out = []
+    for name in TABLES:
+        _, key, _ = SOURCES[name]
+        known = read(spark, tables_dir, name).select(F.col(key).alias("row_key")).union(
+            staged_keys(read(spark, tables_dir, STAGING_OF[name]), key))
+        out.append(key_gaps(known).select(F.lit(name).alias("table_name"), "*"))
+    return _union(out)

@@ -6,18 +6,18 @@ removed whatever its current time, and an old row that was not staged stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.payload import payload_id, payload_keys
+from tidemark.functions.payload import json_value, payload_id, payload_keys
 
 _SNAPSHOT_READ = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
-def staged_keys(staging_run: DataFrame) -> DataFrame:
-    """Distinct non-null ``row_key`` of the payloads of a run's staging rows."""
-    return (staging_run.select(payload_id("payload").alias("row_key"))
+def staged_keys(staging_run: DataFrame, key: str = "id") -> DataFrame:
+    """Distinct non-null ``row_key`` of a run's staging rows: the member ``key`` of their payloads."""
+    return (staging_run.select(payload_id("payload", key).alias("row_key"))
             .where(F.col("row_key").isNotNull()).distinct())
 
 
@@ -48,15 +48,20 @@ def valid_source_rows(source: DataFrame, key: str, keys: DataFrame) -> DataFrame
 
 
 def stale_staged_payloads(staging: DataFrame, source: DataFrame, key: str,
-                          schema: StructType) -> DataFrame:
+                          schema: StructType, json_columns: tuple[str, ...] = ()) -> DataFrame:
     """``stage_id, run_id, row_key, changed`` for snapshots that differ.
 
     Members named like a source column are read as that column's type and
     compared null-safely with the current valid source row; other members,
-    and columns without a member, are ignored.
+    and columns without a member, are ignored.  Texts of ``json_columns`` are compared
+    as JSON documents.
     """
+    def differs(c: str) -> Column:
+        one, other = F.col(f"_s.{c}"), F.col(f"_c.{c}")
+        return ~json_value(one).eqNullSafe(json_value(other)) if c in json_columns else ~one.eqNullSafe(other)
+
     staged = staging.select("stage_id", "run_id", "payload",
-                            payload_id("payload").alias("row_key"))
+                            payload_id("payload", key).alias("row_key"))
     keys = staged.select("row_key").where(F.col("row_key").isNotNull()).distinct()
     current = valid_source_rows(source, key, keys)
     cols = [f.name for f in schema.fields]
@@ -67,7 +72,7 @@ def stale_staged_payloads(staging: DataFrame, source: DataFrame, key: str,
     cur = current.select(F.col(key).alias("row_key"), F.struct(*cols).alias("_c"))
     joined = parsed.join(cur, "row_key")
     diffs = [F.when(F.array_contains("_members", F.lit(c))
-                    & ~F.col(f"_s.{c}").eqNullSafe(F.col(f"_c.{c}")), F.lit(c))
+                    & differs(c), F.lit(c))
              for c in sorted(cols)]
     changed = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     return (joined.select("stage_id", "run_id", "row_key", changed.alias("changed"))
@@ -77,7 +82,7 @@ def stale_staged_payloads(staging: DataFrame, source: DataFrame, key: str,
 def unchanged_only_keys(staging_run: DataFrame, source: DataFrame, key: str,
                         schema: StructType) -> DataFrame:
     """Staged keys of a run that are valid and whose every snapshot matches."""
-    keys = staged_keys(staging_run)
+    keys = staged_keys(staging_run, key)
     valid = valid_source_rows(source, key, keys).select(F.col(key).alias("row_key"))
     stale = stale_staged_payloads(staging_run, source, key, schema).select("row_key").distinct()
     return valid.join(stale, "row_key", "left_anti")

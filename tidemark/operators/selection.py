@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tidemark.functions.cutoffs import floor_div
+from tidemark.functions.cutoffs import DAY_MICROS, floor_div
 
 ROW = "_row"
 
@@ -30,9 +30,27 @@ def expired(df: DataFrame, time_col: str, cutoff: Column) -> Column:
     return F.col(time_col) < _time_bound(df, time_col, cutoff)
 
 
-def select_expired(df: DataFrame, time_col: str, cutoff: Column) -> DataFrame:
-    """Rows strictly older than the cutoff, repeats and null keys included."""
-    return df.where(expired(df, time_col, cutoff))
+def utc_day(df: DataFrame, time_col: str) -> Column:
+    """The UTC date of a time, whatever the session's time zone; NTZ times are read as UTC."""
+    if isinstance(df.schema[time_col].dataType, TimestampNTZType):
+        return F.to_date(time_col)
+    return _utc_date(F.col(time_col))
+
+
+def _utc_date(instant: Column) -> Column:
+    return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY_MICROS).cast("int"))
+
+
+def select_expired(df: DataFrame, time_col: str, cutoff: Column, day_col: str | None = None) -> DataFrame:
+    """Rows strictly older than the cutoff, repeats and null keys included.
+
+    Of a table that is stored by ``day_col``, the UTC date of its time, only the
+    days up to the cutoff's are read.
+    """
+    old = expired(df, time_col, cutoff)
+    if day_col:
+        old &= F.col(day_col) <= _utc_date(cutoff)
+    return df.where(old)
 
 
 def select_retained(df: DataFrame, time_col: str, cutoff: Column) -> DataFrame:
@@ -55,7 +73,7 @@ def compare_rows(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
             .select(key, ROW, F.col(ROW).eqNullSafe(F.col("_last")).alias("_equal")))
 
 
-def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column) -> DataFrame:
+def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column, day_col: str | None = None) -> DataFrame:
     """One row per valid expired key, all columns, exact.
 
     Most keys have a single row and need no comparison, so rows are counted per
@@ -64,7 +82,7 @@ def valid_expired_rows(df: DataFrame, key: str, time_col: str, cutoff: Column) -
     cutoff cannot be valid, as its rows differ in time.
     """
     repeated = key_counts(df, key, time_col, cutoff).where(F.col(key).isNotNull() & (F.col("_n") > 1))
-    old = select_expired(df, time_col, cutoff).where(F.col(key).isNotNull())
+    old = select_expired(df, time_col, cutoff, day_col).where(F.col(key).isNotNull())
     single = old.join(repeated.select(key), key, "left_anti").select(*df.columns)
     compared = compare_rows(old, key, repeated.where(F.col("_n") == F.col("_old")))
     return single.unionByName(compared.where("_equal").select(f"{ROW}.*"))

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidemark.functions.cells import archive_name as archive_name_expr
-from tidemark.functions.payload import payload_id
+from tidemark.functions.payload import payload_id, payload_keys
 from tidemark.functions.cutoffs import (AS_CODED, DEFAULT_MONTHS, YANGON, day_cutoff,
                                         floor_div, iso_instant, month_cutoff)
 from tidemark.operators.payloads import run_rows
@@ -50,7 +51,10 @@ class Policy:
     Set ``ignores_case`` if whoever reads the archives takes column names that
     differ only by letter case for one; runs with such columns are then refused.
     With ``unchanged_only``, a row that changed after it was staged stays in the
-    source, to be archived again by the next run.
+    source, to be archived again by the next run.  ``day_col`` names the column by
+    which the source is partitioned, if it is stored by the UTC date of ``time_col``:
+    runs then read and rewrite single days.  With ``tell_null``, archives write an empty
+    text as ``""``, so that a restored row has its nulls and empty texts where they were.
     """
     name: str
     source: str
@@ -61,6 +65,8 @@ class Policy:
     schema: StructType | None = None
     ignores_case: bool = False
     unchanged_only: bool = False
+    day_col: str | None = None
+    tell_null: bool = False
 
 
 @dataclass(frozen=True)
@@ -101,12 +107,16 @@ def run_id_for(*parts: str) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, "tidemark:" + ":".join(parts)))
 
 
-def _source(store: TableStore, policy: Policy) -> DataFrame:
+def read_source(store: TableStore, policy: Policy) -> DataFrame:
+    """The policy's source, with the day column if it is stored by day."""
     held = store.read(policy.source).columns  # a declared schema would add missing columns as nulls
-    for c in (policy.key, policy.time_col):
+    for c in filter(None, (policy.key, policy.time_col, policy.day_col)):
         if c not in held:
             raise ValueError(f"{policy.source}: column {c!r} is missing")
-    return store.read(policy.source, policy.schema)
+    schema = policy.schema
+    if schema and policy.day_col and policy.day_col not in schema.fieldNames():
+        schema = StructType([*schema.fields, StructField(policy.day_col, DateType())])
+    return store.read(policy.source, schema)
 
 
 def _staging(store: TableStore, policy: Policy) -> DataFrame | None:
@@ -115,22 +125,30 @@ def _staging(store: TableStore, policy: Policy) -> DataFrame | None:
 
 def _run_keys(store: TableStore, policy: Policy, run_id: str) -> DataFrame | None:
     staging = _staging(store, policy)
-    return None if staging is None else staged_keys(run_rows(staging, run_id))
+    return None if staging is None else staged_keys(run_rows(staging, run_id), policy.key)
 
 
 def _keys_to_purge(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
     """The keys that a verified run deletes, written once as payloads are costly to parse."""
     if not policy.unchanged_only:
         return _run_keys(store, policy, run_id).checkpoint()
-    source = _source(store, policy)
+    source = _own_columns(policy, read_source(store, policy))
     return unchanged_only_keys(run_rows(_staging(store, policy), run_id), source, policy.key, source.schema).checkpoint()
 
 
+def _own_columns(policy: Policy, source: DataFrame) -> DataFrame:
+    return source.drop(policy.day_col) if policy.day_col else source
+
+
+def _snapshots(policy: Policy, source: DataFrame, cutoff: Column) -> DataFrame:
+    """``row_key, payload`` of every valid expired key."""
+    rows = valid_expired_rows(source, policy.key, policy.time_col, cutoff, policy.day_col)
+    return rows.select(F.col(policy.key).alias("row_key"), snapshot(_own_columns(policy, source).columns).alias("payload"))
+
+
 def candidate_snapshots(store: TableStore, policy: Policy, cutoff: Column, run_id: str) -> DataFrame:
     """``row_key, payload`` of valid expired keys that the run has not staged."""
-    src = _source(store, policy)
-    rows = valid_expired_rows(src, policy.key, policy.time_col, cutoff)
-    snaps = rows.select(F.col(policy.key).alias("row_key"), snapshot(src.columns).alias("payload"))
+    snaps = _snapshots(policy, read_source(store, policy), cutoff)
     have = _run_keys(store, policy, run_id)
     if have is not None:
         snaps = snaps.join(have, "row_key", "left_anti")
@@ -140,7 +158,7 @@ def candidate_snapshots(store: TableStore, policy: Policy, cutoff: Column, run_i
 def _new_keys(store: TableStore, policy: Policy, run_id: str, top: int) -> DataFrame:
     staging = read_staging(store, policy.staging)
     fresh = run_rows(staging, run_id).where(F.col("stage_id") > F.lit(top))
-    return staged_keys(fresh)
+    return staged_keys(fresh, policy.key)
 
 
 def stage_expired(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
@@ -177,7 +195,7 @@ def drain_stage_batches(store: TableStore, policy: Policy, as_of, period: Period
         return empty
     fresh = run_rows(read_staging(store, policy.staging), run_id).where(F.col("stage_id") > F.lit(top))
     rounds = (fresh.select(floor_div(F.col("stage_id") - F.lit(top + 1), batch_size).cast("int").alias("round"),
-                           payload_id("payload").alias("row_key"))
+                           payload_id("payload", policy.key).alias("row_key"))
               .groupBy("round").agg(F.count(F.lit(1)).alias("size"), F.min("row_key").alias("min_key"),
                                     F.max("row_key").alias("max_key")))
     return rounds if added % batch_size else rounds.unionByName(empty)
@@ -189,29 +207,48 @@ def finalize_run(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
     The returned keys are read from the version before the purge, which is
     immutable, so the result stays stable after the new version is written.
     """
-    src = _source(store, policy)
-    staging = read_staging(store, policy.staging)
-    keys = staged_keys(run_rows(staging, run_id))
-    gone = purged_keys(src, policy.key, keys)
-    store.write(policy.source, purge_rows(src, policy.key, keys))
+    keys = staged_keys(run_rows(read_staging(store, policy.staging), run_id), policy.key)
+    gone = purged_keys(read_source(store, policy), policy.key, keys)
+    delete_keys(store, policy, keys)
     return gone
 
 
+def delete_keys(store: TableStore, policy: Policy, keys: DataFrame) -> None:
+    """Write the source without the rows that hold one of ``keys.row_key``.
+
+    Of a source that is stored by day, only the days that hold such rows are replaced.
+    """
+    source = read_source(store, policy)
+    rest = purge_rows(source, policy.key, keys).select(*source.columns)
+    if not policy.day_col:
+        store.write(policy.source, rest)
+        return
+    held = source.select(policy.day_col, F.col(policy.key).alias("row_key")).join(keys, "row_key", "left_semi")
+    days = [r[0] for r in held.select(policy.day_col).distinct().collect()]
+    if days:
+        touched = rest.where(in_days(policy.day_col, days)).hint("rebalance", policy.day_col)
+        store.replace_partitions(policy.source, policy.day_col, days, touched)
+
+
+def in_days(day_col: str, days: list) -> Column:
+    """Whether a row is of one of ``days``, None being the rows without a day."""
+    known = F.col(day_col).isin([d for d in days if d is not None])
+    return known | F.col(day_col).isNull() if None in days else known
+
+
 def move_expired(store: TableStore, policy: Policy, as_of, period: Period, run_id: str,
                  batch_size: int = 10_000) -> DataFrame:
     """Legacy one-step move: stage the smallest valid expired keys, then
     delete them from the source.  Staging is written first, and a retry stages
     only keys that the run lacks."""
     check_batch_size(batch_size)
-    src = _source(store, policy)
-    rows = valid_expired_rows(src, policy.key, policy.time_col, period.cutoff(as_of_column(as_of)))
-    batch = (rows.select(F.col(policy.key).alias("row_key"), snapshot(src.columns).alias("payload"))
-             .orderBy("row_key").limit(batch_size))
+    snaps = _snapshots(policy, read_source(store, policy), period.cutoff(as_of_column(as_of)))
+    batch = snaps.orderBy("row_key").limit(batch_size)
     have = _run_keys(store, policy, run_id)  # staged by an attempt that stopped before its purge
     append_snapshots(store, policy.staging, batch if have is None else batch.join(
         have, "row_key", "left_anti"), run_id)
-    keys = batch.select("row_key")
-    store.write(policy.source, purge_rows(src, policy.key, keys))
+    keys = batch.select("row_key").checkpoint()
+    delete_keys(store, policy, keys)
     return keys
 
 
@@ -230,8 +267,8 @@ def _name(spark: SparkSession, policy: Policy, cutoff: Column, as_of: Column, ru
         archive_name_expr(F.lit(policy.name), cutoff, as_of, F.lit(run_id))).first()[0]
 
 
-def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, dest: str,
-                     records: int, ignores_case: bool) -> None:
+def export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, dest: str,
+                     records: int, policy: Policy) -> None:
     """Make sure that ``dest`` holds the run's verified archive, or fail.
 
     An archive is written and verified under a name of its own and only then
@@ -239,11 +276,12 @@ def _export_verified(spark: SparkSession, staging_run: DataFrame, run_id: str, d
     found there is kept beside it.
     """
     header = run_header(staging_run)
-    if path_exists(spark, dest) and reconcile(spark, staging_run, run_id, dest, header).first()["ok"]:
+    if path_exists(spark, dest) and reconcile(spark, staging_run, run_id, dest, header, policy.tell_null).first()["ok"]:
         return
     attempt = f"{dest}.attempt-{uuid.uuid4().hex[:12]}"
-    write_archive(staging_run, attempt, records, ignores_case=ignores_case, header=header)
-    c = reconcile(spark, staging_run, run_id, attempt, header).first()
+    write_archive(staging_run, attempt, records, ignores_case=policy.ignores_case, header=header, key=policy.key,
+                  tell_null=policy.tell_null)
+    c = reconcile(spark, staging_run, run_id, attempt, header, policy.tell_null).first()
     if not c["ok"]:
         raise RuntimeError(f"archive does not match staging (missing {c['missing']}, extra {c['extra']})")
     if path_exists(spark, dest):
@@ -263,6 +301,7 @@ class Outcome:
     skipped: bool | None = None
     name: str | None = None
     error: str | None = None
+    exported: bool = False
 
     def fail(self, error: Exception) -> None:
         self.error = f"{type(error).__name__}: {error}"
@@ -296,41 +335,50 @@ def export_policy(store: TableStore, policy: Policy, as_of, period: Period, run_
         records, out.staged = 0, 0
         if staging is not None:
             run = run_rows(staging, run_id)
-            c = run.agg(F.count(F.lit(1)).alias("r"),
-                        F.count_distinct(payload_id("payload")).alias("k")).first()
+            c = run.agg(F.count(F.lit(1)).alias("r"), F.count_distinct(payload_id("payload", policy.key)).alias("k"),
+                        F.count(F.when(F.array_contains(payload_keys("payload"), policy.key), 1)).alias("keyed")).first()
             records, out.staged = int(c["r"]), int(c["k"])
+            if c["keyed"] < records:
+                raise ValueError(f"{records - c['keyed']} staged snapshots have no member {policy.key!r}")
         out.skipped = records == 0
         if out.skipped:
             out.moved = 0
         else:
             out.name = _name(spark, policy, period.cutoff(asof), asof, run_id)
-            _export_verified(spark, run, run_id, f"{policy.destination.rstrip('/')}/{out.name}", records,
-                             policy.ignores_case)
+            export_verified(spark, run, run_id, f"{policy.destination.rstrip('/')}/{out.name}", records, policy)
+            out.exported = True
     except Exception as e:  # the outcome is recorded, the caller decides
         out.fail(e)
     return out
 
 
 def purge_exported(store: TableStore, outcomes: list[Outcome]) -> None:
-    """Delete the verified runs' keys, rewriting each source once.
+    """Delete the verified runs' keys, rewriting each source once for each of its key columns.
 
     All runs count against the same version of the source, so the order of the
-    policies makes no difference.
+    policies makes no difference.  A run whose keys can't be read fails alone.
     """
-    ready = [o for o in outcomes if o.error is None and not o.skipped]
-    for source in dict.fromkeys(o.policy.source for o in ready):
-        runs = [o for o in ready if o.policy.source == source]
-        try:
-            rest = _source(store, runs[0].policy)
-            for o in runs:
+    purges: dict[tuple, list[tuple[Outcome, DataFrame]]] = {}
+    for o in outcomes:
+        if o.error is None and not o.skipped:
+            try:
                 keys = _keys_to_purge(store, o.policy, o.run_id)
-                o.moved = purged_keys(_source(store, o.policy), o.policy.key, keys).count()
-                rest = purge_rows(rest, o.policy.key, keys).select(*rest.columns)
-            store.write(source, rest)
-            for o in runs:
-                clear_staging(store, o.policy.staging, o.run_id)
+                o.moved = purged_keys(read_source(store, o.policy), o.policy.key, keys).count()
+                purges.setdefault((o.policy.source, o.policy.key), []).append((o, keys))
+            except Exception as e:
+                o.fail(e)
+    for runs in purges.values():
+        try:
+            delete_keys(store, runs[0][0].policy, reduce(DataFrame.union, [keys for _, keys in runs]))
         except Exception as e:
-            for o in runs:
+            for o, _ in runs:
+                o.moved = None
+                o.fail(e)
+            continue
+        for o, _ in runs:
+            try:
+                clear_staging(store, o.policy.staging, o.run_id)
+            except Exception as e:
                 o.fail(e)
 
 

@@ -61,7 +61,7 @@ def purge_audit(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
     """Finalize a run and prove nothing unstaged left and nothing staged stayed."""
     before = store.read(policy.source, policy.schema)
     staging = read_staging(store, policy.staging)
-    run_ids = staged_keys(run_rows(staging, run_id))
+    run_ids = staged_keys(run_rows(staging, run_id), policy.key)
     finalize_run(store, policy, run_id)
     after = store.read(policy.source, policy.schema)
     k = policy.key

@@ -92,7 +92,7 @@ def _iso_millis(instant: Column) -> Column:
 def _element(o: Outcome) -> Column:
     folder = o.policy.destination
     values = {"ok": o.error is None, "table": o.policy.name, "moved": o.moved, "skipped": o.skipped,
-              "file_url": f"{folder.rstrip('/')}/{o.name}" if o.name else None, "folder_url": folder,
+              "file_url": f"{folder.rstrip('/')}/{o.name}" if o.exported else None, "folder_url": folder,
               "error": o.error, "run_id": o.run_id, "staged": o.staged}
     return F.struct(*[(_iso_millis(o.cutoff) if f.name == "cutoff" else F.lit(values[f.name])).cast(f.dataType).alias(f.name)
                       for f in RESULT_ELEMENT_TYPE.fields])

@@ -55,6 +55,10 @@ POLICIES = _schema(
     "policy_name string, source_table string, key_column string, time_column string, "
     "staging_table string, destination string, months_setting string, batch_size int")
 
+ARCHIVE_PARTS = _schema(
+    "part_id bigint, run_id string, attempt int, part int, part_count int, written_at timestamp, "
+    "staged_records bigint, staged_digest string, read_at timestamp, read_records bigint, read_digest string")
+
 RUN_LOG = _schema(
     "invocation_id string, position int, invoked_at timestamp, table_name string, "
     "run_id string, ok boolean, staged bigint, moved bigint, skipped boolean, "

@@ -1,7 +1,7 @@
 """The staging table: run-scoped JSON snapshots, partitioned by ``run_id``.
 
 Staging is append-only while a run is in progress; rows of one run are only
-ever removed by writing a new staging version without that run.  Reading one
+ever removed by a new staging version without that run's partition.  Reading one
 run prunes to its partition.
 """
 
@@ -61,8 +61,20 @@ def without_runs(staging: DataFrame, runs: DataFrame) -> DataFrame:
     return staging.join(runs.select("run_id"), "run_id", "left_anti").select(*STAGING.fieldNames())
 
 
+def replace_runs(store: TableStore, table: str, run_ids: list[str], rows: DataFrame) -> str:
+    """Write a staging version in which ``rows`` take the place of all rows of ``run_ids``."""
+    if store.is_partitioned(table, "run_id"):
+        return store.replace_partitions(table, "run_id", run_ids, rows)
+    rest = read_staging(store, table).where(~F.col("run_id").isin(run_ids))
+    return store.write(table, rest.unionByName(rows), PARTITION_BY)
+
+
 def clear_staging(store: TableStore, table: str, run_id: str) -> str:
-    """Write a staging version without ``run_id``; other runs stay unchanged."""
-    staging = read_staging(store, table)
-    rest = staging.where(F.col("run_id") != F.lit(run_id))
+    """Write a staging version without ``run_id``; other runs stay unchanged.
+
+    Only the run's partition is dropped, where staging is stored by run.
+    """
+    if store.is_partitioned(table, "run_id"):
+        return store.replace_partitions(table, "run_id", [run_id])
+    rest = read_staging(store, table).where(F.col("run_id") != F.lit(run_id))
     return store.write(table, rest, PARTITION_BY)

@@ -9,9 +9,10 @@ from tidemark.llm import decontamination
 from tidemark.llm.decontamination import contained_items
 
 
-def shingles(text):
+def shingles(text, width=None):
     words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    width = width or min(5, len(words))
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
 @pytest.mark.parametrize("broadcast", [2_000_000, 0])
@@ -19,7 +20,7 @@ def test_equals_brute_force(spark, monkeypatch, broadcast):
     monkeypatch.setattr(decontamination, "BROADCAST_HASHES", broadcast)
     rng = random.Random(9)
     words = [f"w{i}" for i in range(200)] + ["É", "ß"]
-    items = [(i, " ".join(rng.choices(words, k=rng.choice([4, 5, 6, 20, 50])))) for i in range(30)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([2, 4, 5, 6, 20, 50])))) for i in range(30)]
     items += [(30, None), (31, ""), (32, items[3][1]), (None, items[4][1])]
     docs = [(0, None), (1, ""), (2, "w1"), (3, items[4][1].upper())]
     for _ in range(60):
@@ -29,8 +30,9 @@ def test_equals_brute_force(spark, monkeypatch, broadcast):
             if passage:
                 passage[rng.randrange(len(passage))] = "changed"
         docs.append((len(docs), " ".join(text + passage) + "!, " + " ".join(text)))
-    expected = sorted((d, -1 if i is None else i, len(q & s), len(q)) for d, t in docs for s in [shingles(t)]
-                      for i, x in items for q in [shingles(x)] if q and 10 * len(q & s) >= 8 * len(q))
+    wanted = [(i, q, len(min(q))) for i, x in items if (q := shingles(x))]
+    expected = sorted((d, -1 if i is None else i, len(q & s), len(q)) for d, t in docs
+                      for i, q, width in wanted for s in [shingles(t, width)] if 10 * len(q & s) >= 8 * len(q))
     got = contained_items(spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, hash string"),
                           spark.createDataFrame(items, "item_id long, text string")).collect()
     assert expected
@@ -43,6 +45,12 @@ def test_empty_tables(spark):
     assert contained_items(docs, items).collect() == []
 
 
+def test_short_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Quiz: who wrote Hamlet"), (2, "Hamlet wrote who"), (3, "who")], "doc_id long, text string")
+    assert [tuple(r)[:4] for r in contained_items(docs, items).collect()] == [(1, 1, 1, 1)]
+
+
 def test_items_without_spaces_are_found(spark):
     items = [(1, "哪一座城市是这个国家的首都"), (2, "この国の首都はどこですか"), (3, "เมืองหลวงของประเทศนี้คือเมืองใด")]
     docs = [(i, f"以上{text}以下 and more") for i, text in items] + [(4, "这是另一个没有关系的句子")]

@@ -78,6 +78,8 @@ def test_plan_uses_every_piece_and_wastes_little():
     assert sum(n for _, n in plan) <= 1.002 * math.ceil(sum(x * n for x, n in histogram.items()) / 128)
     assert plan_sequences({}, 128) == []
     assert sum(n for _, n in plan_sequences({70: 100_000}, 128)) == 100_000
+    # A scarce length that completes the common one must not hold up the rest.
+    assert sorted(n for _, n in plan_sequences({900: 1_000_000, 124: 10}, 1024)) == [10, 999_990]
 
 
 def test_empty_tables(spark, tokenizer_path):

@@ -1,5 +1,8 @@
 """Benchmark items that long documents contain, found with DataFrame functions alone.
 
+A shingle is a run of a few words, or all of an item that has fewer. Documents are
+searched by shingles of each width that the items have.
+
 An item of q shingles is contained when a document holds at least the share t of
 them, so at most q - ceil(t q) are missing. Ordered by hash, the item's first
 q - ceil(t q) + 1 shingles (its minimum hashes) then include one that the document
@@ -37,6 +40,12 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(width)]))
 
 
+def _all_shingles(words: Column, widths: list[int]) -> Column:
+    if len(widths) == 1:
+        return _shingles(words, widths[0])
+    return F.concat(*[F.coalesce(_shingles(words, w), F.array().cast("array<long>")) for w in widths])
+
+
 def minimum_hashes(items: DataFrame, containment: Fraction) -> DataFrame:
     """For each item of `item` and `hashes`, the smallest hashes that a containing text cannot all lack."""
     size = F.size("hashes")
@@ -51,24 +60,28 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, width: int = 5,
     """Find benchmark items whose shingles a document contains.
 
     Words are runs of letters and digits in lower case, or single letters in scripts
-    written without spaces, and a shingle is `width` of them. Returns one row per document and contained item: `doc_id`, `item_id`,
-    `n_shared` and `n_item` (distinct shingles shared and in the item) and
-    `containment`, at least the asked share. Null texts and texts of fewer than
-    `width` words are contained in nothing and contain nothing.
+    written without spaces. A shingle is `width` of them, or the whole item if it has
+    fewer, so a short item is contained where its words follow each other. Returns one
+    row per document and contained item: `doc_id`, `item_id`, `n_shared` and `n_item`
+    (distinct shingles shared and in the item) and `containment`, at least the asked
+    share. Null texts and texts without words are contained in nothing and contain
+    nothing. Rows with equal ids count as one document or item; other columns are ignored.
     """
     level = Fraction(containment)
     items = (benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words"))
-             .select("item", F.array_distinct(_shingles(F.col("words"), width)).alias("hashes"))
-             .where(F.size("hashes") > 0))
+             .where(F.size("words") > 0).withColumn("width", F.least(F.size("words"), F.lit(width))))
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [width]
+    by_width = F.coalesce(*[F.when(F.col("width") == w, _shingles(F.col("words"), w)) for w in widths])
+    items = items.select("item", F.array_distinct(by_width).alias("hashes"))
     keys = minimum_hashes(items, level).checkpoint()
     wanted = items.select("item", F.explode("hashes").alias("hash"), F.size("hashes").alias("n_item")).checkpoint()
     texts = documents.select(F.col(doc_col).alias("doc"), _words(text_col).alias("words"))
-    shingles = texts.select("doc", F.explode(_shingles(F.col("words"), width)).alias("hash"))
+    shingles = texts.select("doc", F.explode(_all_shingles(F.col("words"), widths)).alias("hash"))
     found = (shingles.join(sent_if_small(keys.select("hash").distinct(), BROADCAST_HASHES), "hash", "left_semi").distinct()
              .join(sent_if_small(keys, BROADCAST_HASHES), "hash").select("doc", "item").distinct().checkpoint())
     # Only documents with a candidate are read again, to count all their shingles in the item.
     again = texts.join(sent_if_small(found.select("doc").distinct(), BROADCAST_HASHES), "doc", "left_semi")
-    shared = (again.select("doc", F.explode(_shingles(F.col("words"), width)).alias("hash"))
+    shared = (again.select("doc", F.explode(_all_shingles(F.col("words"), widths)).alias("hash"))
               .join(sent_if_small(wanted.select("hash").distinct(), BROADCAST_HASHES), "hash", "left_semi").distinct())
     counted = (shared.join(sent_if_small(wanted, BROADCAST_HASHES), "hash").groupBy("doc", "item")
                .agg(F.count("hash").alias("n_shared"), F.first("n_item").cast("long").alias("n_item")))

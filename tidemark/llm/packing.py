@@ -4,8 +4,8 @@ Only the number of pieces of each length matters for how sequences can be filled
 So the choice is made on the length histogram, which has at most `capacity` rows:
 a linear program over configurations (multisets of lengths that fit a sequence) is
 solved by multiplicative weights, where a knapsack over the current weights prices
-the next configuration. Its solution is rounded down, solved again for what is
-left, and the last few pieces go where they fit best. Each piece then finds its
+the next configuration. Its solution is rounded up as far as there are pieces, solved
+again for what is left, and the last few pieces go where they fit best. Each piece then finds its
 place from its rank among the pieces of its length, in a distributed join.
 """
 
@@ -15,20 +15,19 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import WordTokenizer, load_tokenizer, whole_tokens
+from tidemark.llm.tokens import WordTokenizer, find_whole_tokens, load_tokenizer
 
 #: Rounds of the linear program; each places an equal share of every length.
 STEPS = 6
 #: How fast the worth of a length falls as more of it is placed.
 RATE = 0.1
-#: Pieces that best fit places at the end, at most.
-LAST_PIECES = 5_000
 #: Pieces that are numbered together in one task.
 RANKED_TOGETHER = 200_000
 
@@ -76,20 +75,44 @@ def _fractional(counts: np.ndarray, capacity: int) -> Counter[tuple]:
     return used
 
 
-def _best_fit(counts: np.ndarray, capacity: int) -> Counter[tuple]:
-    """Place pieces one by one, the longest first, where the least room is left."""
-    open_rooms: list[tuple[int, int]] = []
-    sequences: list[list[int]] = []
-    for length in np.repeat(np.arange(capacity + 1), counts)[::-1].tolist():
-        at = bisect_left(open_rooms, (length, -1))
-        if at < len(open_rooms):
-            room, number = open_rooms.pop(at)
-        else:
-            room, number = capacity, len(sequences)
-            sequences.append([])
-        sequences[number].append(length)
-        insort(open_rooms, (room - length, number))
-    return Counter(tuple(sorted(Counter(x).items(), reverse=True)) for x in sequences)
+def _best_fit(counts: np.ndarray, capacity: int, plan: Counter[tuple]) -> Counter[tuple]:
+    """Add pieces to the sequences of a plan, where the least room is left, the longest first.
+
+    Equal pieces, and sequences that are filled alike, go together, so that the work
+    depends on the number of lengths and not on that of pieces.
+    """
+    filled: dict[int, Counter[tuple]] = {}  # by the room that is left: contents, and how many sequences have them
+    rooms: list[int] = []
+
+    def put(room: int, contents: tuple, times: int) -> None:
+        if room not in filled:
+            filled[room] = Counter()
+            insort(rooms, room)
+        filled[room][contents] += times
+
+    for contents, times in plan.items():
+        if times:
+            put(capacity - sum(x * n for x, n in contents), contents, times)
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        while left:
+            at = bisect_left(rooms, length)
+            if at == len(rooms):
+                each = min(left, capacity // length)
+                put(capacity - each * length, ((length, each),), left // each)
+                left %= each
+                continue
+            room = rooms[at]
+            contents, there = filled[room].popitem()
+            each = min(left, room // length)
+            times = min(there, left // each)
+            if times < there:
+                filled[room][contents] = there - times
+            elif not filled[room]:
+                del filled[room], rooms[at]
+            put(room - each * length, (*contents, (length, each)), times)
+            left -= each * times
+    return sum(filled.values(), Counter())
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple, int]]:
@@ -103,17 +126,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
     plan: Counter[tuple] = Counter()
     plan[((capacity, 1),)] += int(counts[capacity])
     counts[capacity] = 0
-    while counts.sum() > LAST_PIECES:
+    before = np.inf
+    while 0 < counts.sum() < 0.9 * before:
         before = counts.sum()
         for configuration, amount in sorted(_fractional(counts, capacity).items(), key=lambda x: -x[1]):
-            times = min([round(amount), *(int(counts[x]) // n for x, n in configuration)])
+            times = min([ceil(amount), *(int(counts[x]) // n for x, n in configuration)])
             plan[configuration] += times
             for x, n in configuration:
                 counts[x] -= times * n
-        if counts.sum() > 0.9 * before:
-            break
-    plan.update(_best_fit(counts, capacity))
-    return [x for x in plan.items() if x[1]]
+    return list(_best_fit(counts, capacity, plan).items())
 
 
 def _places(plan: list[tuple[tuple, int]]) -> list[tuple[int, int, int, int, int, int]]:
@@ -185,6 +206,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
     """
     spec = load_tokenizer(tokenizer_path)
     pieces = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        _cut(spec, whole_tokens(spec), end_id, capacity),
+        _cut(spec, find_whole_tokens(documents.sparkSession, spec), end_id, capacity),
         "doc_id long, piece int, start long, length long, ids_crc32 long").checkpoint()
     return pack_pieces(pieces, capacity)

@@ -37,8 +37,8 @@ ALIKE = 0.25
 #: Shingles that one block of a family holds about.
 BLOCK_SHINGLES = 1 << 20
 #: Up to this number, the places of documents in families are sent to every task
-#: (24 bytes each); more of them are joined by a shuffle.
-BROADCAST_PLACES = 4_000_000
+#: (up to 100 bytes each there); more of them are joined by a shuffle.
+BROADCAST_PLACES = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -191,7 +191,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     (the size of the set) and `component_id`, the smallest id reachable by links,
     itself included; one row per document. A null text counts as empty, and texts
     without words are linked with nothing. Ids must not be null or repeated.
-    Whole texts are compared, and the result is exact.
+    Whole texts are compared, and every link is exact. Two similar sets are missed with a
+    chance of under MISSED.
     """
     level = Fraction(similarity)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -18,7 +18,7 @@ from itertools import islice
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -117,6 +117,17 @@ def whole_tokens(spec: str) -> dict[str, int]:
     return found
 
 
+def find_whole_tokens(spark: SparkSession, spec: str) -> dict[str, int]:
+    """whole_tokens, worked out by a task: the tokenizer would take much of the driver's memory."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            found = whole_tokens(spec)
+            yield pa.RecordBatch.from_pydict({"text": list(found), "id": list(found.values())})
+
+    found = spark.range(0, 1, 1, 1).mapInArrow(run, "text string, id long").toArrow()
+    return dict(zip(found["text"].to_pylist(), found["id"].to_pylist()))
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the UTF-8 bytes and the tokens of every whole text.
@@ -125,7 +136,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int,
     `limit`), one row per input row. A null text counts as empty.
     """
     spec = load_tokenizer(tokenizer_path)
-    whole = whole_tokens(spec)
+    whole = find_whole_tokens(documents.sparkSession, spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(spec, whole)

@@ -22,13 +22,28 @@ def test_marked_article(spark):
 
 def test_repeated_runs_leave_unmarked_pages(spark):
     same = "every page of this host begins with the same long greeting to all readers"
-    pages = [(i, "http://b.example/", f"<div>{same}</div><p>{i} says something of its own {i}</p>") for i in range(5)]
+    pages = [(i, f"http://b.example/{i}", f"<div>{same}</div><p>{i} says something of its own {i}</p>") for i in range(5)]
     pages.append((9, "http://c.example/", f"<div>{same}</div>"))
     got = {r["page_id"]: r["text"] for r in extract_main_text(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"{i} says something of its own {i}" for i in range(5)}, 9: same}
 
 
+def test_pages_fetched_again_keep_their_texts(spark, monkeypatch):
+    same, other = "a text of ten words that stands on this page", "and twenty words which two different pages of this host have"
+    rows = [(1, "http://d.example/1", f"<p>{same}"), (1, "http://d.example/1", f"<p>{same}"), (2, "http://d.example/1?", f"<p>{same}"),
+            (3, "http://d.example/3", f"<p>{other} x"), (4, "http://d.example/3", f"<p>{other} y"), (5, None, f"<p>{same}")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for together in (2_000, 2):
+        monkeypatch.setattr(main_text, "PAGES_TOGETHER", together)
+        got = sorted((r["page_id"], r["text"]) for r in extract_main_text(pages).collect())
+        assert got == [(1, same), (1, same), (2, same), (3, f"{other} x"), (4, f"{other} y"), (5, same)]
+        more = pages.union(spark.createDataFrame([(6, "http://d.example/6", f"<p>{other} z")], pages.schema))
+        got = {r["page_id"]: r["text"] for r in extract_main_text(more).collect()}
+        assert [got[i] for i in (3, 4, 6)] == ["x", "y", "z"]
+    assert extract_main_text(pages.where("false")).collect() == []
+
+
 def test_repeats_equal_brute_force():
     rng = random.Random(2)
     for _ in range(60):
@@ -59,4 +74,8 @@ def test_valid_pages_keep_their_texts():
     assert read_page(f"{head}</head><body><p>Text</body></html>") == ("Text", False)
     parts = "".join(f'<section id="{x}"><h2>{x}</h2></section>' for x in ("related-work", "notices", "related-posts", "comments"))
     assert read_page(f"<article>{parts}</article>") == ("related-work notices", True)
+    for wrapper in ("layout has-sidebar", "site header-fixed", "no-comments post", "sidebar"):
+        assert read_page(f'<div class="{wrapper}"><article>Text</article></div>') == ("Text", True)
+    adverts = '<ul><li class="ad">Buy</li><li>One</li></ul><table><tr><td class="ad-slot">Buy</td><td>Two</td></tr></table>'
+    assert read_page(f'<article>{adverts}</article><div class="comments"><article>Nice</article></div>') == ("One Two", True)
     assert read_page('<div id="cookie-notice-2">We use cookies</div><article>Text</article>') == ("Text", True)

@@ -23,8 +23,9 @@ from tidemark.llm.joins import sent_if_small
 
 #: Words that a repeated run has at least; a power of two.
 REPEATED_WORDS = 8
-#: Pages of a host whose streams are searched in one suffix array, at most.
+#: Pages of a host, and characters of theirs, that are searched in one suffix array, at most.
 PAGES_TOGETHER = 2_000
+CHARS_TOGETHER = 50_000_000
 #: Up to this number, repeated runs (8 bytes each) are sent to every task.
 BROADCAST_RUNS = 2_000_000
 
@@ -33,16 +34,18 @@ BROADCAST_RUNS = 2_000_000
 _CHROME = frozenset("nav header footer aside form script style noscript template button select textarea iframe svg "
                     "canvas object audio video dialog menu title".split())
 _CHROME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-# Words in the class or id of an element that say the same of it.
+# Words in the class or id of an element that say the same of it. A name counts if it has no other words
+# than these and _PART_WORDS: "cookie-banner" does, "has-sidebar" and "header-fixed" do not.
 _CHROME_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored promo banner menu nav navbar navigation "
                           "breadcrumb breadcrumbs sidebar footer header cookie cookies consent notice notices newsletter "
                           "subscribe share sharing social related popup modal comment comments disqus".split())
-# In an article, an id is often made from a heading ("related-work", "notices"). There it counts only if
-# it has no other words than these and those above, and one that tells it from a heading.
-_PART_WORDS = frozenset("area bar block box container form links list posts section slot widget wrapper".split())
+# In an article, an id is often made from a heading ("related-work", "notices"). There it also needs a word
+# that tells it from a heading.
+_PART_WORDS = frozenset("area bar block box body bottom button buttons container content form global inner item left links list "
+                        "main page panel post posts primary right secondary section signup site slot top unit widget wrap wrapper".split())
 _NO_HEADINGS = frozenset("ad ads advert adverts sponsored promo nav navbar breadcrumb breadcrumbs sidebar newsletter subscribe "
                          "popup modal comment comments disqus".split())
-_BOXES = frozenset("div section article ul ol dl table p span figure details fieldset".split())
+_BOXES = frozenset("div section article ul ol li dl dt dd table tbody tr td th p span figure details fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
                     "time tt u var wbr".split())
@@ -53,8 +56,10 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fi
 class _Page(HTMLParser):
     """Text blocks of a page, and which of them lie in its marked article."""
 
-    def __init__(self):
+    def __init__(self, by_name: bool = True):
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
+        self.hidden = False  # an article lies in an element that is being left out
         self.blocks: list[list[str]] = [[]]
         self.main: list[list[str]] = [[]]
         self.skipped = ""  # the element that is being left out, and how deep it is nested in its like
@@ -67,6 +72,7 @@ class _Page(HTMLParser):
             self.skipped = ""
         if self.skipped:
             self.depth += tag == self.skipped
+            self.hidden |= tag in ("article", "main")
             return
         if tag not in _INLINE:
             self._end_block()
@@ -86,10 +92,13 @@ class _Page(HTMLParser):
     def _is_chrome(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if (attrs.get("role") or "").lower() in _CHROME_ROLES:
             return True
-        kinds, name = (set(re.findall("[a-z0-9]+", (attrs.get(x) or "").lower())) for x in ("class", "id"))
-        if self.article and not (name <= _CHROME_WORDS | _PART_WORDS and name & (_NO_HEADINGS | _PART_WORDS)):
-            name = set()
-        return tag in _BOXES and not _CHROME_WORDS.isdisjoint(kinds | name)
+        if not self.by_name or tag not in _BOXES:
+            return False
+        names = [set(re.findall("[a-z]+", name)) for name in (attrs.get("class") or "").lower().split()]
+        own = set(re.findall("[a-z]+", (attrs.get("id") or "").lower()))
+        if not self.article or own & (_NO_HEADINGS | _PART_WORDS):
+            names.append(own)
+        return any(words <= _CHROME_WORDS | _PART_WORDS and words & _CHROME_WORDS for words in names)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
@@ -123,18 +132,25 @@ def read_page(html: str) -> tuple[str, bool]:
     page = _Page()
     page.feed(html)
     page.close()
+    if page.hidden and not page.marked:  # so a name was misleading
+        page = _Page(by_name=False)
+        page.feed(html)
+        page.close()
     return (_joined(page.main), True) if page.marked else (_joined(page.blocks), False)
 
 
-def repeated_words(streams: list[list[str]], length: int = REPEATED_WORDS) -> list[np.ndarray]:
+def repeated_words(streams: list[list[str]], length: int = REPEATED_WORDS, names: np.ndarray | None = None) -> list[np.ndarray]:
     """For each stream, which words lie in a run of `length` words that another stream has too.
 
+    `names` has rows of numbers for the streams, such as one for each address and one for
+    each text. Streams that agree in one of them are the same page, fetched again.
+
     The suffixes of all streams are sorted by their first `length` words, doubling
     the sorted prefix each time; neighbours with equal prefixes are repeats. Longer
     repeated runs are covered by their parts.
     """
     sizes = [len(s) for s in streams]
-    owner = np.repeat(np.arange(len(streams)), sizes)
+    names = np.arange(len(streams))[None] if names is None else names
     _, rank = np.unique(np.array([w for s in streams for w in s], dtype=object).astype(str), return_inverse=True)
     left = np.concatenate([np.arange(n, 0, -1) for n in sizes]) if sum(sizes) else np.empty(0, int)
     rank = rank.astype(np.int64)
@@ -145,12 +161,14 @@ def repeated_words(streams: list[list[str]], length: int = REPEATED_WORDS) -> li
         following[left <= known] = -1  # the stream ends within the prefix
         _, rank = np.unique(rank * (len(rank) + 1) + following + 1, return_inverse=True)
         known *= 2
-    order = np.lexsort((owner, rank))
+    order = np.argsort(rank, kind="stable")
     covered = np.zeros(len(rank) + 1, np.int64)
     if len(rank):
         starts = np.flatnonzero(np.concatenate([[True], np.diff(rank[order]) != 0]))
         ends = np.concatenate([starts[1:], [len(order)]]) - 1
-        shared = owner[order[starts]] != owner[order[ends]]
+        owners = np.repeat(names, sizes, axis=1)[:, order]
+        # Where neither all addresses nor all texts are equal, two streams differ in both.
+        shared = (np.minimum.reduceat(owners, starts, axis=1) != np.maximum.reduceat(owners, starts, axis=1)).all(axis=0)
         found = order[np.repeat(shared, ends - starts + 1)]
         found = found[left[found] >= length]
         np.add.at(covered, found, 1)
@@ -160,7 +178,9 @@ def repeated_words(streams: list[list[str]], length: int = REPEATED_WORDS) -> li
 
 def _drop_repeats(pages: pa.Table) -> pa.Table:
     texts = [t.split() for t in pages.column("text").to_pylist()]
-    kept = [" ".join(w for w, again in zip(words, mask) if not again) for words, mask in zip(texts, repeated_words(texts))]
+    names = np.stack([pages.column(c).combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False) for c in ("address", "text")])
+    masks = repeated_words(texts, REPEATED_WORDS, names)
+    kept = [" ".join(w for w, again in zip(words, mask) if not again) for words, mask in zip(texts, masks)]
     return pa.table({"page": pages.column("page"), "url": pages.column("url"), "text": pa.array(kept, pa.string())})
 
 
@@ -180,16 +200,18 @@ def _drop_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeats_of_large_hosts(pages: DataFrame) -> DataFrame:
     """Remove runs that several pages of a host have, wherever those pages lie.
 
-    Takes `page`, `url`, `text` and `host`, and returns the first three.
+    Takes `page`, `url`, `text`, `host` and `address`, and returns the first three.
     """
     pages = pages.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     words = F.split("text", " ")
     hashes = F.when(F.size("words") >= REPEATED_WORDS, F.transform(
         F.sequence(F.lit(1), F.size("words") - (REPEATED_WORDS - 1)),
         lambda i: F.xxhash64("host", *[F.element_at("words", i + k) for k in range(REPEATED_WORDS)])))
-    runs = pages.select("row", "host", words.alias("words")).select("row", hashes.alias("runs"))
-    repeated = (runs.select(F.explode(F.array_distinct("runs")).alias("run")).groupBy("run").count()
-                .where("count > 1").select("run").checkpoint())
+    names = [F.xxhash64(c).alias(c) for c in ("address", "text")]
+    runs = pages.select("row", *names, "host", words.alias("words")).select("row", "address", "text", hashes.alias("runs"))
+    several = [F.min(c) != F.max(c) for c in ("address", "text")]  # as in repeated_words
+    repeated = (runs.select("address", "text", F.explode(F.array_distinct("runs")).alias("run")).groupBy("run")
+                .agg((several[0] & several[1]).alias("several")).where("several").select("run").checkpoint())
     # A page has at most as many starts as words.
     starts = (runs.select("row", F.posexplode("runs").alias("start", "run"))
               .join(sent_if_small(repeated, BROADCAST_RUNS), "run", "left_semi")
@@ -204,7 +226,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments are left out. Character references are decoded, white space within a
     block becomes one space, and blocks are joined by one space. Returns `page_id`,
-    `url`, `text` (empty if there is none, also for null HTML) and `n_chars`.
+    `url`, `text` (empty if there is none, also for null HTML) and `n_chars`, a row per
+    row of `pages`. Rows of one address or with equal texts are one page fetched
+    again, and keep what they share. Pages without an address are those of one host.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,12 +240,13 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     read_pages = pages.select(F.col(id_col).cast("long"), F.col(url_col).cast("string"), F.col(html_col).cast("string")).mapInArrow(
         read, "page long, url string, text string, marked boolean").checkpoint()
     loose = read_pages.where("not marked").withColumn("host", F.lower(F.regexp_extract(
-        F.coalesce("url", F.lit("")), "^[a-z+]+://([^/?#]*)", 1)))
-    large = loose.groupBy("host").count().where(F.col("count") > PAGES_TOGETHER).select("host").checkpoint()
+        F.coalesce("url", F.lit("")), "^[a-z+]+://([^/?#]*)", 1))).withColumn("address", F.coalesce("url", "text"))
+    large = loose.groupBy("host").agg(F.count("page").alias("pages"), F.sum(F.length("text")).alias("chars")).where(
+        (F.col("pages") > PAGES_TOGETHER) | (F.col("chars") > CHARS_TOGETHER)).select("host").checkpoint()
     cleaned = loose.join(large, "host", "left_anti").groupBy("host").applyInArrow(
         _drop_repeats, "page long, url string, text string")
     if not large.isEmpty():
         cleaned = cleaned.union(drop_repeats_of_large_hosts(
-            loose.join(F.broadcast(large), "host", "left_semi").select("page", "url", "text", "host")))
+            loose.join(sent_if_small(large, BROADCAST_RUNS), "host", "left_semi").select("page", "url", "text", "host", "address")))
     return (read_pages.where("marked").select("page", "url", "text").union(cleaned)
             .select(F.col("page").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars")))

@@ -44,6 +44,14 @@ def name_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     return language.identify_languages(documents, model, LANGUAGES, declared_col="lang", host_col="source")
 
 
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its main text, markup and address."""
+    pages, documents = read(spark, tables_dir, "pages"), read(spark, tables_dir, "documents")
+    model = language.train_triples(documents, LANGUAGES, "doc_id", "text", "lang")
+    evidence = language.page_evidence(pages, main_text.extract_main_text(pages))
+    return language.identify_languages(evidence, model, LANGUAGES, "page_id", declared_col="declared", host_col="host")
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings of equal label with a cosine of at least 0.98."""
     return vector_links.similar_vectors(read(spark, tables_dir, "embeddings"), 0.98)

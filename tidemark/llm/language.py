@@ -112,6 +112,20 @@ def identify_languages(texts: DataFrame, model: np.ndarray, languages: list[str]
                          (1 / odds).alias("probability"), "text_language")
 
 
+def page_evidence(pages: DataFrame, texts: DataFrame) -> DataFrame:
+    """What identify_languages needs to know about web pages: `page_id`, `text`, `declared` and `host`.
+
+    `pages` has `page_id`, `url` and `html`, and `texts` the main text of each page. The declared
+    language is that of the <html> element, and the host has no port. Pages without either have
+    null there; of rows with equal ids, the first address and language count.
+    """
+    tag = F.regexp_extract("html", r"(?i)<html\b([^>]*)", 1)
+    declared = F.regexp_extract(tag, r"(?i)(?:^|\s)(?:xml:)?lang\s*=\s*[\"']?([a-z]+)", 1)
+    host = F.regexp_extract("url", r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    evidence = pages.groupBy("page_id").agg(*[F.min(F.nullif(c, F.lit(""))).alias(n) for c, n in ((declared, "declared"), (host, "host"))])
+    return texts.select("page_id", "text").join(evidence, "page_id")
+
+
 def _best(scores: Column, names: list[str]) -> Column:
     at = F.array_position(scores, F.array_max(scores)).cast("int")
     return F.when(scores.isNotNull(), F.element_at(F.array(*map(F.lit, names)), at))

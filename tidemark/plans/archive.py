@@ -109,7 +109,7 @@ def run_id_for(*parts: str) -> str:
 
 def read_source(store: TableStore, policy: Policy) -> DataFrame:
     """The policy's source, with the day column if it is stored by day."""
-    held = store.read(policy.source).columns  # a declared schema would add missing columns as nulls
+    held = store.columns(policy.source)  # a declared schema would add missing columns as nulls
     for c in filter(None, (policy.key, policy.time_col, policy.day_col)):
         if c not in held:
             raise ValueError(f"{policy.source}: column {c!r} is missing")
@@ -224,9 +224,13 @@ def delete_keys(store: TableStore, policy: Policy, keys: DataFrame) -> None:
         store.write(policy.source, rest)
         return
     held = source.select(policy.day_col, F.col(policy.key).alias("row_key")).join(keys, "row_key", "left_semi")
-    days = [r[0] for r in held.select(policy.day_col).distinct().collect()]
+    replace_days(store, policy, [r[0] for r in held.select(policy.day_col).distinct().collect()], rest)
+
+
+def replace_days(store: TableStore, policy: Policy, days: list, rows: DataFrame) -> None:
+    """Write the rows of some days anew; the source's other days stay as they are."""
     if days:
-        touched = rest.where(in_days(policy.day_col, days)).hint("rebalance", policy.day_col)
+        touched = rows.where(in_days(policy.day_col, days)).hint("rebalance", policy.day_col)
         store.replace_partitions(policy.source, policy.day_col, days, touched)
 
 

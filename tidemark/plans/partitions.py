@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.payloads import run_rows
-from tidemark.operators.purge import staged_keys
+from tidemark.operators.purge import purge_rows, staged_keys
 from tidemark.operators.selection import utc_day
-from tidemark.plans.archive import Policy, delete_keys, read_source
+from tidemark.plans.archive import Policy, read_source, replace_days
 from tidemark.sources.staging import read_staging
 from tidemark.sources.tables import TableStore
 
@@ -56,7 +56,8 @@ def purge_days(store: TableStore, policy: Policy, run_id: str) -> DataFrame:
     hit = source.join(keys.select(F.col("row_key").alias(policy.key), F.lit(1).alias("_hit")), policy.key, "left")
     before = hit.groupBy(F.col(policy.day_col).alias("day")).agg(
         F.count(F.lit(1)).alias("rows_before"), F.count("_hit").alias("rows_deleted")).checkpoint()
-    delete_keys(store, policy, keys)
+    days = [r["day"] for r in before.where("rows_deleted > 0").collect()]
+    replace_days(store, policy, days, purge_rows(source, policy.key, keys).select(*source.columns))
     store.remove_superseded(policy.source)
     after = read_source(store, policy).groupBy(F.col(policy.day_col).alias("_day")).agg(F.count(F.lit(1)).alias("_after"))
     return before.join(after, F.col("day").eqNullSafe(F.col("_day")), "left").select(

@@ -198,6 +198,14 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return rows.drop(_VERSION) if schema is None else rows.select(*schema.fieldNames())
 
+    def columns(self, name: str) -> list[str]:
+        """The stored columns, from one of the table's folders, as there may be thousands."""
+        folders = self.folders(name)
+        if not folders:
+            return self.read(name).columns
+        one = self.spark.read.option("basePath", self._dir(name)).parquet(f"{self._dir(name)}/{folders[0]}")
+        return [c for c in one.columns if c != _VERSION]
+
     def _commit(self, name: str, rows: DataFrame | None, partition_by: list[str] | None, kept: list[str]) -> str:
         """Write the next version: ``rows``, if any, beside the ``kept`` folders of earlier ones."""
         taken = [int(d.split("=")[1]) for d in list_dirs(self.spark, self._dir(name)) if d.startswith(f"{_VERSION}=")]

@@ -13,7 +13,6 @@ import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, jobs, packing, secrets, set_join
 from tidemark.sources.tables import work_root

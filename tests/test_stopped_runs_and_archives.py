@@ -13,6 +13,7 @@ from tidemark.jobs import archives, runs
 from tidemark.jobs.common import SCHEMAS, policy
 from tidemark.operators.run_results import ok_run_ids
 from tidemark.plans.archives import export_runs, load_archives, newest_runs
+from tidemark.plans.consolidation import consolidate_archives
 from tidemark.plans.erasure import erase_accounts
 from tidemark.plans.stopped_runs import finish_stopped_runs
 from tidemark.sources.archive import archive_header, read_archives
@@ -95,6 +96,34 @@ def test_archives_with_differing_headers_load_into_one_table(spark, scratch, tab
         load_archives(store, export_runs(store, staging, f"{scratch}/a"), newest_runs(staging), "id", PAYMENT_TXNS).collect()
 
 
+def test_archives_merge_into_one_for_each_month(spark, scratch):
+    def row(stage_id, run_id, **payload):
+        return stage_id, run_id, OLD, json.dumps(payload)
+
+    staging = spark.createDataFrame([
+        row(1, "a", id=1, at="2020-01-31T23:30:00Z", note="first"), row(2, "a", id=2, at="2020-01-31T23:30:00-01:00", note=' "x",\r\n'),
+        row(3, "b", id=1, at="2020-02-01T00:00:00Z", Fee="1.50"), row(4, "a", id=3, at=None, note="no time"),
+        row(5, "b", at="2020-02-09T00:00:00Z", Fee=None), row(6, "b", id=None, at="2020-02-09T00:00:00Z", Fee=None),
+        row(7, "a", id=4, at="2020-01-02T00:00:00Z", note="old"), row(8, "a", id=4, at="2020-01-02T00:00:00Z", note="new"),
+    ], "stage_id long, run_id string, staged_at timestamp, payload string")
+    store = TableStore(spark, scratch)
+    old = export_runs(store, staging, f"{scratch}/old")
+    kept = TableStore(spark, scratch)  # another store, as in a later process
+    report = consolidate_archives(kept, old, newest_runs(staging), "id", "at", f"{scratch}/new")
+    assert {r["month"]: tuple(r)[1:] for r in report.collect()} == {
+        "2020-01": (["at", "id", "note"], 1, 1, 1), "2020-02": (["Fee", "at", "id", "note"], 4, 1, 2), None: (["at", "id", "note"], 1, 0, 1)}
+
+    def text(month):
+        return "".join(open(f, newline="").read() for f in sorted(glob.glob(f"{scratch}/new/month={month}/part-*")))
+
+    assert text("2020-01") == "at,id,note\n2020-01-02T00:00:00Z,4,new\n" and text("none") == "at,id,note\n,3,no time\n"
+    assert text("2020-02") == ('Fee,at,id,note\n' + ",2020-02-09T00:00:00Z,,\n" * 2 + "1.50,2020-02-01T00:00:00Z,1,\n"
+                               + ',2020-01-31T23:30:00-01:00,2,\" \"\"x\"\",\r\n\"\n')
+    assert sorted(os.listdir(f"{scratch}/old")) == ["a.merged", "b.merged"]
+    none = export_runs(store, staging.limit(0), f"{scratch}/none")
+    assert consolidate_archives(kept, none, newest_runs(staging), "id", "at", f"{scratch}/nothing").collect() == []
+
+
 def test_erased_accounts_leave_nothing_behind(spark, scratch, tables):
     store = _store(spark, scratch, tables)
     found = export_runs(store, read_staging(store, "txn_staging"), f"{scratch}/archives")

@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 A vector is rotated at random (three rounds of random signs and a fast Hadamard
-transform) and hashed to the axis, with its sign, that it is closest to. Two such
-hashes make a bucket, in each of TABLES tables. A vector lives in its own bucket of
-a table and also visits those of its second choices (multiprobe), so that vectors at
-a cosine of 0.98 meet with a probability of over 0.99999. All pairs that meet are
-verified by cosine in double precision.
+transform) and hashed to the axis, with its sign, that it is closest to. Two to four
+such hashes make a bucket, in each of several tables. A vector lives in its own bucket
+of a table and also visits those of its second choices (multiprobe), so that vectors at
+a cosine of 0.98 meet with a probability of over 0.9999 at up to 768 dimensions. All
+pairs that meet are verified by cosine in double precision.
+
+The more vectors share a label, the more hashes make a bucket: a vector then meets few
+strangers however many there are. More tables make up for the pairs that this parts.
 
 A pair that meets several times is counted only where it meets first. Large buckets
 are cut into blocks, and each two blocks meet in one task, which returns counts and
@@ -18,13 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.joins import sent_if_small
 
-TABLES = 6
 SEED = 17
+#: Unrelated vectors that one meets in a table, about, before its buckets get another hash.
+STRANGERS = 64
+#: Each hash doubles the places of a vector in a table, and four are enough for billions of vectors.
+MOST_HASHES = 4
+#: Up to this number, labels are sent to every task.
+BROADCAST_LABELS = 100_000
 #: Vectors in a block of a large bucket, about.
 BLOCK_VECTORS = 1024
 
@@ -38,15 +47,30 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def closest_axes(vectors: np.ndarray) -> np.ndarray:
+def axes_of(size: int) -> int:
+    """The axes that vectors of so many dimensions are rotated in."""
+    return max(2, 1 << (size - 1).bit_length())
+
+
+def hashes_for(vectors: Column, size: Column) -> Column:
+    """Hashes in a bucket for so many vectors of a label: enough that each meets at most STRANGERS in a table."""
+    needed = F.ceil(F.log(vectors / STRANGERS) / F.log(size / 2))
+    return F.when(size <= 4, 2).otherwise(F.least(F.lit(MOST_HASHES), F.greatest(F.lit(2), needed))).cast("int")
+
+
+def tables_for(hashes: int) -> int:
+    return 2 + 2 * hashes
+
+
+def closest_axes(vectors: np.ndarray, hashes: int) -> np.ndarray:
     """For each vector, table and hash, the closest and second closest signed axis."""
     n, size = vectors.shape
-    wide = np.zeros((n, max(2, 1 << (size - 1).bit_length())))
+    wide = np.zeros((n, axes_of(size)))
     wide[:, :size] = vectors
     random = np.random.default_rng(SEED)
-    out = np.empty((n, TABLES, 2, 2), np.int32)
-    for table in range(TABLES):
-        for part in range(2):
+    out = np.empty((n, tables_for(hashes), hashes, 2), np.int64)
+    for table in range(out.shape[1]):
+        for part in range(hashes):
             turned = wide
             for signs in random.choice([-1.0, 1.0], (3, wide.shape[1])):
                 turned = _hadamard(turned * signs)
@@ -55,10 +79,13 @@ def closest_axes(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def _buckets(axes: np.ndarray) -> np.ndarray:
-    """The numbers of a vector's own and visited buckets, its own first: [vector, table, 4]."""
-    first, second = axes[:, :, 0].astype(np.int64), axes[:, :, 1].astype(np.int64)
-    return np.stack([first[:, :, a] << 32 | second[:, :, b] for a, b in ((0, 0), (0, 1), (1, 0), (1, 1))], axis=2)
+def _buckets(vectors: np.ndarray, hashes: int) -> np.ndarray:
+    """The numbers of a vector's own and visited buckets, its own first: [vector, table, bucket]."""
+    axes = closest_axes(vectors, hashes)
+    numbers = np.zeros((*axes.shape[:2], 1), np.int64)
+    for part in range(hashes):
+        numbers = (numbers[..., None] * (2 * axes_of(vectors.shape[1])) + axes[:, :, part, None]).reshape(*axes.shape[:2], -1)
+    return numbers
 
 
 def _units(vectors: pa.ListArray | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -70,24 +97,23 @@ def _units(vectors: pa.ListArray | pa.ChunkedArray, size: int) -> np.ndarray:
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = np.asarray(batch.column(2).value_lengths())
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            buckets = _buckets(closest_axes(_units(part.column(2), int(size))))
-            n = len(buckets) * TABLES * 4
+        sizes, hashes = np.asarray(batch.column(2).value_lengths()), np.asarray(batch.column(3))
+        for size, count in np.unique(np.stack([sizes, hashes]), axis=1).T.tolist():
+            part = batch.filter(pa.array((sizes == size) & (hashes == count)))
+            buckets = _buckets(_units(part.column(2), size), count)
+            vectors, tables, places = buckets.shape
+            row = pa.array(np.repeat(np.arange(vectors), tables * places))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(np.repeat(np.arange(len(buckets)), TABLES * 4))),
-                 part.column(1).take(pa.array(np.repeat(np.arange(len(buckets)), TABLES * 4))),
-                 pa.array(np.full(n, size, np.int32)),
-                 pa.array(np.tile(np.repeat(np.arange(TABLES, dtype=np.int32), 4), len(buckets))),
-                 pa.array(buckets.ravel()), pa.array(np.tile([True, False, False, False], n // 4))],
-                ["id", "label", "size", "table", "bucket", "own"])
+                [part.column(0).take(row), part.column(1).take(row), pa.array(np.full(len(row), size, np.int32)),
+                 part.column(3).take(row), pa.array(np.tile(np.repeat(np.arange(tables, dtype=np.int32), places), vectors)),
+                 pa.array(buckets.ravel()), pa.array(np.tile(np.arange(places) == 0, vectors * tables))],
+                ["id", "label", "size", "hashes", "table", "bucket", "own"])
 
 
 def _meets(buckets: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For pairs of positions: the table and bucket where they meet first, as [pair, 2]."""
     result = np.full((len(one), 2), -1)
-    for table in range(TABLES - 1, -1, -1):
+    for table in range(buckets.shape[1] - 1, -1, -1):
         a, b = buckets[one, table], buckets[other, table]
         in_a = (a[:, :1] == b).any(axis=1)  # the other lives in or visits this one's bucket
         in_b = (b[:, :1] == a).any(axis=1)
@@ -109,7 +135,7 @@ def _compare(cosine: float):
         one, other = np.nonzero(near)
         if len(one):
             used = np.union1d(one, other)
-            buckets = _buckets(closest_axes(units[used]))
+            buckets = _buckets(units[used], rows.column("hashes")[0].as_py())
             first = _meets(buckets, np.searchsorted(used, one), np.searchsorted(used, other))
         else:
             first = np.empty((0, 2), np.int64)
@@ -161,9 +187,13 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec
               & F.exists("vector", lambda x: x != 0))
     usable = rows.where(F.col("label").isNotNull() & usable)
     distinct = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies")).checkpoint()
-    places = distinct.select("id", "label", "vector").mapInArrow(
-        _place, "id long, label string, size int, table int, bucket long, own boolean").checkpoint()
-    bucket = ["label", "size", "table", "bucket"]
+    sized = distinct.withColumn("size", F.size("vector"))
+    hashes = sized.groupBy("label", "size").agg(F.count("id").alias("n")).select(
+        "label", "size", hashes_for(F.col("n"), F.col("size")).alias("hashes")).checkpoint()
+    places = (sized.join(sent_if_small(hashes, BROADCAST_LABELS), ["label", "size"])
+              .select("id", "label", "vector", "hashes").mapInArrow(
+                  _place, "id long, label string, size int, hashes int, table int, bucket long, own boolean").checkpoint())
+    bucket = ["label", "size", "hashes", "table", "bucket"]
     used = (places.groupBy(*bucket).agg(F.count("id").alias("n"), F.bool_or("own").alias("lived_in"))
             .where("n > 1 and lived_in")
             .select(*bucket, F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))

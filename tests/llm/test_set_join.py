@@ -85,6 +85,25 @@ def test_similar_sets_always_share_a_signature():
                 assert set(signer.signatures(one).tolist()) & set(signer.signatures(other).tolist())
 
 
+@pytest.mark.parametrize("similarity", ["0.8", "0.85"])
+@pytest.mark.parametrize("size", [5, 9, 60, 200])
+def test_unrelated_sets_share_no_signature(similarity, size):
+    rng = np.random.default_rng(size)
+    signer = Signer(Fraction(similarity))
+    signed = [np.unique(signer.signatures(np.sort(rng.integers(0, 2**64, size, np.uint64)))) for _ in range(3000)]
+    _, shared = np.unique(np.concatenate(signed), return_counts=True)
+    assert shared.max() == 1
+
+
+def test_similar_sets_meet_when_their_common_signature_is_empty():
+    rng = np.random.default_rng(2)
+    signer = Signer(Fraction("0.8"))
+    for _ in range(20_000):
+        both = rng.integers(0, 2**64, 8, np.uint64)
+        one, other = (np.sort(np.append(both, rng.integers(0, 2**64, 1, np.uint64))) for _ in range(2))
+        assert np.isin(signer.signatures(one), signer.signatures(other)).any()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, x) for x in range(101, 160)] + [(7, 7), (None, 3), (160, 159)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")

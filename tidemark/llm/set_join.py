@@ -8,6 +8,10 @@ out another part: similar sets share a signature. The number of groups
 depends on the band of sizes; a set signs for every band in which it can have a
 smaller partner.
 
+A signature whose parts happen to hold no shingle says nothing, and a fixed share of
+all sets would have it. It is left out, and the set signs once more, with its hashes
+dealt anew. A similar set that shares the empty signature does so too, and meets it there.
+
 Sets that share a signature form a family around the smallest document id in it,
 and families whose heads share many signatures are joined.
 Each family compares its sets exactly, and only until they are known to hang
@@ -34,6 +38,8 @@ BAND_GROWTH = 1.25
 MISSED = 1e-10
 #: The share of its signatures that a head shares with that of the family it joins.
 ALIKE = 0.25
+#: Times that a set may be dealt anew. Low similarities, below about 0.7, would need more; they keep empty signatures.
+MOST_DEALS = 12
 #: Shingles that one block of a family holds about.
 BLOCK_SHINGLES = 1 << 20
 #: Up to this number, the places of documents in families are sent to every task
@@ -55,12 +61,22 @@ def groups_for(apart: int) -> int:
     return int(groups[enough[0]]) if len(enough) else apart // 2 + (apart > 0)
 
 
+def deals_for(common: int, groups: int) -> int:
+    """How often to deal sets with so many common elements, until the chance is at most
+    MISSED that a signature that they share is empty each time; 0 if that is too often."""
+    if not groups:
+        return 1
+    empty = (1 - (PARTS - 1) / (PARTS * groups)) ** common
+    deals = int(np.ceil(np.log(MISSED) / np.log(empty)))
+    return deals if deals <= MOST_DEALS else 0
+
+
 class Signer:
     """Signatures of sorted sets of 64-bit hashes for one similarity."""
 
     def __init__(self, similarity: Fraction):
         self.similarity = similarity
-        self.bands: list[tuple[int, int, int]] = []  # largest smaller and larger size, groups
+        self.bands: list[tuple[int, int, int, int]] = []  # largest smaller and larger size, groups, deals
         self.starts = [1]
 
     def _grow(self, size: int) -> None:
@@ -71,7 +87,9 @@ class Signer:
             small = self.starts[-1] - 1
             large = small * s.denominator // s.numerator
             apart = (small + large) * (s.denominator - s.numerator) // (s.denominator + s.numerator)
-            self.bands.append((small, large, groups_for(apart)))
+            common = -(-first * s.numerator // s.denominator)  # at least, as the union is no smaller than either set
+            groups = groups_for(apart)
+            self.bands.append((small, large, groups, deals_for(common, groups)))
 
     def _cells(self, size: int) -> Iterator[tuple[int, int]]:
         """The bands in which a set of this size signs, and its signatures there."""
@@ -85,24 +103,42 @@ class Signer:
         return sum(cells for _, cells in self._cells(size)) if size else 0
 
     def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        size = len(hashes)
-        if not size:
+        if not len(hashes):
             return np.empty(0, np.uint64)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(mix(hashes), out=sums[1:])
+        dealt = [_with_sums(hashes)]
         out = []
-        for band, cells in self._cells(size):
-            bounds = np.arange(1, cells, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // cells)
-            ends = np.concatenate([[0], np.searchsorted(hashes, bounds), [size]])
-            value = sums[ends[1:]] - sums[ends[:-1]]
-            if cells > 1:
-                value = value.reshape(-1, PARTS)
-                value = (value.sum(axis=1, dtype=np.uint64)[:, None] - value).ravel()
-            cell = np.arange(cells, dtype=np.uint64) + np.uint64((band + 1) << 32)
-            out.append(mix(value + mix(cell * _STEP)))
+        for band, cells in self._cells(len(hashes)):
+            deals = self.bands[band][3]
+            for deal in range(max(1, deals)):
+                if deal == len(dealt):
+                    dealt.append(_with_sums(np.sort(mix(hashes ^ np.uint64(deal)))))
+                values, empty = _cover(*dealt[deal], cells)
+                cell = np.arange(cells, dtype=np.uint64) + np.uint64((band + 1) << 32) + np.uint64(deal << 56)
+                signed = mix(values + mix(cell * _STEP))
+                out.append(signed[~empty] if deals else signed)
+                if not empty.any():
+                    break
         return np.concatenate(out)
 
 
+def _with_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes), out=sums[1:])
+    return hashes, sums
+
+
+def _cover(hashes: np.ndarray, sums: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each part, the sum of the other parts of its group, and whether they hold nothing."""
+    bounds = np.arange(1, cells, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // cells)
+    ends = np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
+    values, held = sums[ends[1:]] - sums[ends[:-1]], np.diff(ends)
+    if cells == 1:
+        return values, held == 0
+    values, held = values.reshape(-1, PARTS), held.reshape(-1, PARTS)
+    return ((values.sum(axis=1, dtype=np.uint64)[:, None] - values).ravel(),
+            (held.sum(axis=1)[:, None] == held).ravel())
+
+
 def _describe(width: int, similarity: Fraction):
     """The size of each text's set, its number of signatures and two hashes of the whole set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +228,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     itself included; one row per document. A null text counts as empty, and texts
     without words are linked with nothing. Ids must not be null or repeated.
     Whole texts are compared, and every link is exact. Two similar sets are missed with a
-    chance of under MISSED.
+    chance of under 3 * MISSED.
     """
     level = Fraction(similarity)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

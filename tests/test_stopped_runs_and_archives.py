@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs import archives, runs
 from tidemark.jobs.common import SCHEMAS, policy
 from tidemark.operators.run_results import ok_run_ids
-from tidemark.plans.archives import export_runs, load_archives, newest_runs
+from tidemark.plans.archives import erase_from_archives, export_runs, load_archives, newest_runs
 from tidemark.plans.consolidation import consolidate_archives
 from tidemark.plans.erasure import erase_accounts
 from tidemark.plans.stopped_runs import finish_stopped_runs
@@ -165,3 +165,32 @@ def test_the_monthly_cycle_reports_itself_last(spark, tables):
 def test_totals_stay_when_rows_are_archived(spark, tables):
     rows = archives.monthly_totals_with_archives(spark, tables).collect()
     assert [(r["month"], r["rows"], r["archived_rows"]) for r in sorted(rows, key=lambda r: str(r["month"]))] == [("2020-01", 15, 0), (None, 2, 2)]
+
+
+def _jobs(spark, name, work):
+    """How many Spark jobs ``work`` takes."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        result = work()
+    finally:
+        spark.sparkContext._jsc.sc().clearJobGroup()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), result
+
+
+def test_many_runs_take_no_more_jobs_than_few(spark, scratch):
+    def jobs(runs):
+        rows = [(i, f"run-{i % runs}", OLD, json.dumps({"id": i, "account_id": i % 2, f"only_{i % runs}": 1})) for i in range(60)]
+        staging = spark.createDataFrame(rows, "stage_id long, run_id string, staged_at timestamp, payload string").coalesce(1)
+        store, folder = TableStore(spark, scratch), f"{scratch}/{runs}"
+        written, found = _jobs(spark, f"write-{folder}", lambda: export_runs(store, staging, folder))
+        assert len(found) == runs == len(os.listdir(folder))
+        assert archive_header(spark, found["run-1"]) == ["account_id", "id", "only_1"]
+        loaded, n = _jobs(spark, f"load-{folder}", lambda: load_archives(store, found, newest_runs(staging), "id", PAYMENT_TXNS).count())
+        assert n == 60
+        one = spark.createDataFrame([(1,)], "value long")
+        erased, gone = _jobs(spark, f"erase-{folder}", lambda: erase_from_archives(store, found.values(), "account_id", one).collect())
+        assert [tuple(r) for r in gone] == [(1, 30)] and read_archives(spark, list(found.values())).count() == 30
+        return written, loaded, erased
+
+    few, many = jobs(3), jobs(15)
+    assert all(b <= a + 2 for a, b in zip(few, many, strict=True)), (few, many)

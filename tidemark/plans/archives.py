@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.payload import payload_id
+from tidemark.functions.cells import csv_record
+from tidemark.functions.payload import payload_id, payload_map
 from tidemark.operators.accounts import whole_number
-from tidemark.operators.payloads import header_arrays, run_rows
+from tidemark.operators.payloads import header_arrays
 from tidemark.plans.restore import typed_cell
-from tidemark.sources.archive import archive_header, read_archive, read_archives, write_archive, write_records
-from tidemark.sources.tables import TableStore
+from tidemark.sources.archive import (archive_folders, archive_headers, read_archive, read_archives, read_lines, record_line,
+                                      write_archives)
+from tidemark.sources.tables import TableStore, rename_folder
 
 
 def export_runs(store: TableStore, staging: DataFrame, folder: str, key: str = "id") -> dict[str, str]:
-    """Write one archive for each run in ``staging``; returns the folder of each run's."""
-    sizes = staging.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
+    """Write one archive for each run in ``staging``, all in one job; returns the folder of each run's."""
+    headers = {r["run_id"]: r["header"] for r in header_arrays(staging.where("run_id is not null")).collect()}
+    if not headers:
+        return {}
+    names = store.spark.createDataFrame(list(headers.items()), "run_id string, header array<string>")
+    rows = staging.join(F.broadcast(names), "run_id").select(
+        "run_id", payload_id("payload", key).alias("row_key"), "stage_id", "header", payload_map("payload").alias("m"))
+    lines = rows.withColumn("line", csv_record(F.transform("header", lambda name: F.col("m")[name])))
+    new = store.own.new(f"{folder}/_new-{uuid.uuid4().hex[:12]}")
+    write_archives(lines, "run_id", headers, ["row_key", "stage_id"], new, staging.count())
     found = {}
-    for run in header_arrays(staging).join(sizes, "run_id").orderBy("run_id").toLocalIterator():
-        dest = store.own.new(f"{folder}/{run['run_id']}")
-        write_archive(run_rows(staging, run["run_id"]), dest, run["records"], header=run["header"], key=key)
-        found[run["run_id"]] = dest
+    for run, written in sorted(archive_folders(store.spark, new).items()):
+        found[run] = store.own.new(f"{folder}/{run}")
+        rename_folder(store.spark, written, found[run])
+    store.own.remove(new)
     return found
 
 
@@ -76,27 +88,38 @@ def count_in_archives(store: TableStore, archives: list[str], member: str, value
 def erase_from_archives(store: TableStore, archives: Iterable[str], member: str, values: DataFrame) -> DataFrame:
     """Remove the records that hold one of ``values.value`` in ``member``; returns ``value, removed``.
 
-    Archives without such records are not touched.  Another one is written anew under its own
-    header and in its order, checked, and only then put in the old one's place.  The old one is
+    Archives without such records are not touched.  The others are written anew in one job, each under
+    its own header and in its order, checked, and only then put in the old ones' places.  An old one is
     deleted if this store wrote it, and otherwise stays beside it with the ending ``.erased``.
     """
     archives = list(archives)
     found = count_in_archives(store, archives, member, values).checkpoint()
-    hit = {r["archive"]: r["n"] for r in found.groupBy("archive").agg(F.sum("n").alias("n")).collect()}
+    hit = {r["archive"] for r in found.select("archive").distinct().collect()}
+    touched = sorted(dest for dest in archives if dest.rsplit("/", 1)[-1] in hit)
+    for parent, some in groupby(touched, lambda dest: dest.rsplit("/", 1)[0]):
+        _rewrite_without(store, parent, list(some), member, values)
+    return found.groupBy("value").agg(F.sum("n").alias("removed"))
+
+
+def _rewrite_without(store: TableStore, parent: str, archives: list[str], member: str, values: DataFrame) -> None:
+    """Replace the ``archives`` in one folder, written and checked together, by ones without the records of ``values``."""
+    headers = archive_headers(store.spark, archives)
+    value = whole_number(F.try_element_at("cells", F.array_position("header", F.lit(member)).cast("int")))
+    rest = read_lines(store.spark, archives, headers).withColumn("value", value).join(F.broadcast(values), "value", "left_anti")
+    counts = {r["archive"]: r["count"] for r in rest.groupBy("archive").count().collect()}
+    new = store.own.new(f"{parent}/_new-{uuid.uuid4().hex[:12]}")
+    write_archives(rest.select("archive", "ordinal", record_line(F.col("cells")).alias("line")), "archive", headers, ["ordinal"],
+                   new, sum(counts.values()))
+    written = archive_folders(store.spark, new)
+    lines = read_archive(store.spark, list(written.values()), max(map(len, headers.values()))).where("not is_header")
+    held = {r["archive"]: r["count"] for r in lines.groupBy("archive").count().collect()}
     for dest in archives:
-        removed = hit.get(dest.rsplit("/", 1)[-1])
-        if not removed:
-            continue
-        header = archive_header(store.spark, dest)
-        lines = read_archive(store.spark, dest, len(header)).where("not is_header")
-        value = whole_number(F.col("cells")[header.index(member)]).alias("value")
-        rest = lines.select("ordinal", "cells", value).join(F.broadcast(values), "value", "left_anti").select("ordinal", "cells")
-        new, old = store.own.new(f"{dest}.new"), f"{dest}.erased"
-        count = lines.count() - removed
-        write_records(rest, header, new, count)
-        if read_archive(store.spark, new, len(header)).where("not is_header").count() != count:
-            raise RuntimeError(f"{new} does not hold {count} records")
+        name = dest.rsplit("/", 1)[-1]
+        if held.get(written[name].rsplit("/", 1)[-1], 0) != counts.get(name, 0):
+            raise RuntimeError(f"{written[name]} does not hold {counts.get(name, 0)} records")
+    for dest in archives:
+        old = f"{dest}.erased"
         store.own.rename(dest, old)
-        store.own.rename(new, dest)
+        rename_folder(store.spark, written[dest.rsplit("/", 1)[-1]], store.own.new(dest))
         store.own.remove(old)
-    return found.groupBy("value").agg(F.sum("n").alias("removed"))
+    store.own.remove(new)

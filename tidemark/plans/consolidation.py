@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.cells import csv_cell
 from tidemark.functions.cutoffs import iso_instant, utc_month
 from tidemark.functions.payload import sort_utf16
-from tidemark.sources.archive import RECORDS_PER_FILE, python_cell, read_archive, read_archives
+from tidemark.sources.archive import read_archive, read_archives, record_line, write_archives
 from tidemark.sources.tables import TableStore, rename_folder
 
 #: Stands for the month of records without a time.
@@ -42,33 +38,6 @@ def merge_records(store: TableStore, archives: Mapping[str, str], newest: DataFr
     return merged.select("kept.*", "copies").withColumn("month", month)
 
 
-def _line(cells: Column) -> Column:
-    return F.array_join(F.transform(cells, lambda cell: csv_cell(cell, quote_empty=True)), ",")
-
-
-def _with_heads(heads: Mapping[str, str]):
-    """Put a month's header line where its records start in a task, and number all lines."""
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, position = None, 0
-        for batch in batches:
-            for month, rows in batch.groupby("month", sort=False):
-                lines = rows["line"].tolist() if month == last else [heads[month], *rows["line"]]
-                yield pd.DataFrame({"month": month, "position": np.arange(position, position + len(lines)), "value": lines})
-                last, position = month, position + len(lines)
-    return add
-
-
-def _write_months(lines: DataFrame, heads: Mapping[str, str], folder: str, count: int) -> None:
-    """Write all months in one job, each as part files in the order of their keys."""
-    order = ["month", "row_key", "run_id", "ordinal"]
-    parts = math.ceil(count / RECORDS_PER_FILE)
-    spread = lines.repartition(1) if parts == 1 else lines.repartitionByRange(parts, *order)
-    # The second sort tells Spark that months are together, so that it leaves the lines in their order.
-    (spread.sortWithinPartitions(*order).select("month", "line")
-     .mapInPandas(_with_heads(heads), "month string, position bigint, value string")
-     .sortWithinPartitions("month", "position").select("month", "value").write.partitionBy("month").text(folder))
-
-
 def _check(store: TableStore, folder: str, headers: DataFrame, lines: DataFrame) -> None:
     """Read the new archives back and compare each one's header and records with those that it should hold."""
     months = {f"month={r['month']}": r for r in headers.collect()}
@@ -76,7 +45,7 @@ def _check(store: TableStore, folder: str, headers: DataFrame, lines: DataFrame)
                                         "archive string, month string, header array<string>")
     found = read_archive(store.spark, [f"{folder}/{a}" for a in months], max(len(r["header"]) for r in months.values()))
     cells = F.slice("cells", F.lit(1), F.size("header"))
-    found = found.join(F.broadcast(known), "archive").withColumn("line", _line(cells))
+    found = found.join(F.broadcast(known), "archive").withColumn("line", record_line(cells))
     if found.where(F.col("is_header") & (cells != F.col("header"))).count():
         raise RuntimeError(f"an archive in {folder} has another header than its records need")
     totals = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("digest")
@@ -106,9 +75,9 @@ def consolidate_archives(store: TableStore, archives: Mapping[str, str], newest:
     months = report.collect()  # as many as the archives span
     if months:
         lines = merged.join(F.broadcast(report.select("month", "header")), "month").withColumn(
-            "line", _line(F.transform(F.col("header"), lambda name: F.col("record")[name])))
-        heads = {r["month"]: ",".join(map(python_cell, r["header"])) for r in months}
-        _write_months(lines, heads, store.own.new(folder), sum(r["records"] for r in months))
+            "line", record_line(F.transform(F.col("header"), lambda name: F.col("record")[name])))
+        headers = {r["month"]: r["header"] for r in months}
+        write_archives(lines, "month", headers, ["row_key", "run_id", "ordinal"], store.own.new(folder), sum(r["records"] for r in months))
         _check(store, folder, report, lines)
     for old in archives.values():
         if not store.own.remove(old):

@@ -78,3 +78,14 @@ def test_long_errors_periods_and_empty_runs(spark, scratch):
     stage_expired(store, Policy("src", "src", "id", "created_at", "staging", None), AS_OF, Period(), "run")
     none = run_rows(read_staging(store, "staging"), "other")
     assert archive_records(spark, f"{scratch}/none", write_archive(none, f"{scratch}/none", 0)).count() == 0
+
+
+def test_a_copied_staging_table_has_few_files(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id stage_id", "concat('run-', id % 5) run_id", "concat('{\"id\": ', id, '}') payload",
+                                                "timestamp'2024-01-01' staged_at")
+    rows.write.parquet(f"{scratch}/base")
+    store = TableStore(spark, f"{scratch}/store", {"staging": f"{scratch}/base"})
+    store.append("staging", rows.where("stage_id = 0").selectExpr("1000L stage_id", "'new' run_id", "payload", "staged_at"), ["run_id"])
+    files = store.read("staging").select(F.input_file_name().alias("f"), "run_id").distinct().groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in files} == {"new": 1} | {f"run-{i}": 1 for i in range(5)}
+    assert store.read("staging").count() == 401

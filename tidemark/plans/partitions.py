@@ -21,7 +21,7 @@ def store_by_day(store: TableStore, policy: Policy) -> None:
     """
     rows = store.read(policy.source, policy.schema)
     rows = rows.withColumn(policy.day_col, utc_day(rows, policy.time_col))
-    store.write(policy.source, rows.hint("rebalance", policy.day_col), [policy.day_col])
+    store.write(policy.source, rows, [policy.day_col])
 
 
 def plan_purges(source: DataFrame, key: str, day: str, keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tidemark.functions.cutoffs import iso_instant
 from tidemark.operators import payloads as pl
 from tidemark.operators.reconcile import reconcile
 from tidemark.plans.archive import Period, Policy, archive_table, finalize_run, stage_expired
-from tidemark.sources.archive import archive_records, write_archive
+from tidemark.sources.archive import archive_records, in_parts, write_archive
 from tidemark.sources.staging import PARTITION_BY, read_staging
 from tidemark.sources.tables import TableStore
 
@@ -53,6 +53,25 @@ def test_round_trip_of_awkward_cells(spark, scratch):
     assert reconcile(spark, run, "run-1", f"{scratch}/a1", header).first()["ok"]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_payload_is_parsed_once_for_all_names_of_its_header(spark):
+    staging = spark.createDataFrame([(1, "r", '{"id": 1, "b": 1.50}')], "stage_id bigint, run_id string, payload string")
+    rows = pl.cell_values(staging)
+    assert rows.first()["values"] == ["1.50", "1"]
+    for_each_name = _plan(rows).split("transform(header")[1].split("AS values")[0]
+    assert "parsejson" not in for_each_name.lower().replace("_", "")
+
+
+def test_records_are_rendered_after_they_are_dealt_to_part_files(spark):
+    rows = spark.range(20).withColumn("payload", F.concat(F.lit("made up "), F.col("id").cast("string")))
+    dealt = in_parts(rows, F.reverse("payload"), ["id"], 20, 5)
+    assert dealt.rdd.getNumPartitions() == 4
+    assert "reverse(" in _plan(dealt).split("RepartitionByExpression")[0]
+
+
 def test_archive_table_moves_only_verified_valid_keys(spark, scratch):
     store = _store(spark, scratch)
     before = store.read("src")

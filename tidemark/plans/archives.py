@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.cells import csv_record
-from tidemark.functions.payload import payload_id, payload_map
+from tidemark.functions.payload import member_values, payload_id, payload_map
 from tidemark.operators.accounts import whole_number
 from tidemark.operators.payloads import header_arrays
 from tidemark.plans.restore import typed_cell
@@ -27,10 +27,10 @@ def export_runs(store: TableStore, staging: DataFrame, folder: str, key: str = "
         return {}
     names = store.spark.createDataFrame(list(headers.items()), "run_id string, header array<string>")
     rows = staging.join(F.broadcast(names), "run_id").select(
-        "run_id", payload_id("payload", key).alias("row_key"), "stage_id", "header", payload_map("payload").alias("m"))
-    lines = rows.withColumn("line", csv_record(F.transform("header", lambda name: F.col("m")[name])))
+        "run_id", payload_id("payload", key).alias("row_key"), "stage_id", "header", "payload")
+    line = csv_record(member_values(payload_map("payload"), "header"))
     new = store.own.new(f"{folder}/_new-{uuid.uuid4().hex[:12]}")
-    write_archives(lines, "run_id", headers, ["row_key", "stage_id"], new, staging.count())
+    write_archives(rows, line, "run_id", headers, ["row_key", "stage_id"], new, staging.count())
     found = {}
     for run, written in sorted(archive_folders(store.spark, new).items()):
         found[run] = store.own.new(f"{folder}/{run}")
@@ -108,7 +108,7 @@ def _rewrite_without(store: TableStore, parent: str, archives: list[str], member
     rest = read_lines(store.spark, archives, headers).withColumn("value", value).join(F.broadcast(values), "value", "left_anti")
     counts = {r["archive"]: r["count"] for r in rest.groupBy("archive").count().collect()}
     new = store.own.new(f"{parent}/_new-{uuid.uuid4().hex[:12]}")
-    write_archives(rest.select("archive", "ordinal", record_line(F.col("cells")).alias("line")), "archive", headers, ["ordinal"],
+    write_archives(rest.select("archive", "ordinal", "cells"), record_line(F.col("cells")), "archive", headers, ["ordinal"],
                    new, sum(counts.values()))
     written = archive_folders(store.spark, new)
     lines = read_archive(store.spark, list(written.values()), max(map(len, headers.values()))).where("not is_header")

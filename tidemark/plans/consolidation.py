@@ -74,11 +74,12 @@ def consolidate_archives(store: TableStore, archives: Mapping[str, str], newest:
         F.count(F.lit(1)).alias("records"), F.sum("copies").alias("copies"), F.count_distinct("run_id").alias("runs")).checkpoint()
     months = report.collect()  # as many as the archives span
     if months:
-        lines = merged.join(F.broadcast(report.select("month", "header")), "month").withColumn(
-            "line", record_line(F.transform(F.col("header"), lambda name: F.col("record")[name])))
+        rows = merged.join(F.broadcast(report.select("month", "header")), "month")
+        line = record_line(F.transform(F.col("header"), lambda name: F.col("record")[name]))
         headers = {r["month"]: r["header"] for r in months}
-        write_archives(lines, "month", headers, ["row_key", "run_id", "ordinal"], store.own.new(folder), sum(r["records"] for r in months))
-        _check(store, folder, report, lines)
+        write_archives(rows, line, "month", headers, ["row_key", "run_id", "ordinal"], store.own.new(folder),
+                       sum(r["records"] for r in months))
+        _check(store, folder, report, rows.withColumn("line", line))
     for old in archives.values():
         if not store.own.remove(old):
             rename_folder(store.spark, old, f"{old}.merged")

@@ -69,3 +69,11 @@ def test_select_expired_pushes_cutoff_into_scan(spark, data_dir):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), LessThan(created_at," in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rows_are_compared_whole_only_where_they_share_a_key(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (3, "d"), (None, "e"), (None, "e"), (None, "f"), (4, None)],
+                                 "id bigint, text string")
+    assert sorted(map(str, sel.distinct_rows(rows, "id").collect())) == sorted(map(str, rows.distinct().collect()))
+    single = sel.distinct_rows(spark.range(9).withColumn("text", F.lit("made up")), "id")
+    assert "LeftAnti" in single._jdf.queryExecution().optimizedPlan().toString() and single.count() == 9

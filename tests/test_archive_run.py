@@ -65,6 +65,22 @@ def test_a_payload_is_parsed_once_for_all_names_of_its_header(spark):
     assert "parsejson" not in for_each_name.lower().replace("_", "")
 
 
+def test_an_archive_run_parses_its_payloads_once(spark, scratch):
+    store = _store(spark, scratch)
+    stage_expired(store, _policy(None), AS_OF, Period(), "run-7")
+    run = pl.run_rows(read_staging(store, "src_staging"), "run-7")
+    header = write_archive(run, f"{scratch}/payloads", run.count())
+    pl.parsed_rows(run, header, "id").write.parquet(f"{scratch}/parsed")
+    parsed = spark.read.parquet(f"{scratch}/parsed")
+    assert "parsejson" not in _plan(pl.cell_values(parsed, header)).lower().replace("_", "")
+    write_archive(parsed, f"{scratch}/values", run.count(), header=header)
+    one, other = (archive_records(spark, f"{scratch}/{n}", header).orderBy("ordinal").collect() for n in ("payloads", "values"))
+    assert one == other and len(one) == 20
+    assert reconcile(spark, parsed, "run-7", f"{scratch}/payloads", header).first()["ok"]
+    assert archive_table(store, _policy(f"{scratch}/archives"), AS_OF, Period(), "run-7").first()["moved"] == 19
+    assert not [name for name in os.listdir(scratch) if name.startswith("_parsed")]
+
+
 def test_records_are_rendered_after_they_are_dealt_to_part_files(spark):
     rows = spark.range(20).withColumn("payload", F.concat(F.lit("made up "), F.col("id").cast("string")))
     dealt = in_parts(rows, F.reverse("payload"), ["id"], 20, 5)

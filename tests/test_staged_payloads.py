@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs.streams import staging_stream_monitor
-from tidemark.operators.payloads import archive_size, case_colliding_headers, csv_lines, lossy_cell_audit
+from tidemark.functions.payload import payload_id, payload_record
+from tidemark.operators.payloads import (archive_size, case_colliding_headers, cell_values, csv_lines, header_arrays,
+                                         lossy_cell_audit, parsed_rows)
 from tidemark.operators.staging_audit import duplicate_staged_keys
 from tidemark.plans.archive import Period, Policy, archive_table, drain_stage_batches
 from tidemark.sources.archive import write_archive
@@ -95,3 +97,30 @@ def test_streams_read_tables_made_of_part_files(spark, scratch):
     _staging(spark, ['{"id":1}', '{"id":1}', '{"id":2}']).repartition(3).write.parquet(f"{scratch}/txn_staging.parquet")
     row = staging_stream_monitor(spark, scratch).first()
     assert (row["run_id"], row["rows"], row["keys"], row["last_staged"].second) == ("run", 3, 2, 2)
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+
+
+def test_a_payload_read_once_gives_the_same_values(spark):
+    payloads = ['{"id":1,"a":1.50,"b":{"z":"x\\"y","a":null},"c":["1",true,"é"]}', '{"id":-0,"a":-0.0,"b":{"z":1.50},"c":[1.0,2]}',
+                '{"id":3,"a":"\\ud83d\\ude00 \\ud800","b":{"k":"\\u001f\\n"},"c":[[1]]}', ' {"id":10.0, "a" : 1E5, "b" : [ ], "c" : { } } ',
+                '{"id":null,"a":"[x","b":{"😀":"1","￮":"2"},"c":false}', '{"id":6,"a":' + "12" * 30 + ',"b":{"n":{"m":"1"}}}']
+    staging, header = _staging(spark, payloads), ["a", "b", "c", "id"]
+    expected = cell_values(staging, header).select("stage_id", payload_id().alias("row_key"), "values").orderBy("stage_id").collect()
+    rows = parsed_rows(staging, header, "id")
+    assert rows.select("stage_id", "row_key", "values").orderBy("stage_id").collect() == expected
+    assert rows.where("keyed").count() == len(payloads)
+    read = staging.select(payload_record("payload", "id", header).alias("r")).where("r.values[0] = '1.50'")
+    assert read.first()["r"]["values"] == ["1.50", '{"a":null,"z":"x\\"y"}', '["1",true,"é"]', "1"]
+    assert "arrowevalpython" in _plan(rows)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        parsed_rows(_staging(spark, ['{"id":1,"a":1,"a":2}']), header, "id").collect()
+
+
+def test_keys_and_names_are_found_in_one_reading_of_a_payload(spark):
+    staging = spark.createDataFrame([("r", '{"id":1,"b":2}'), ("r", '{"a":null,"id":2}'), ("r", "{}")], "run_id string, payload string")
+    assert header_arrays(staging).collect() == [("r", ["a", "b", "id"])]
+    assert _plan(header_arrays(staging)).count("jsonobjectkeys") == 1
+    assert _plan(staging.select(payload_id().alias("k"))).count("parsejson") == 1

@@ -8,7 +8,7 @@ from tidemark.functions.payload import payload_id, payload_record
 from tidemark.operators.payloads import (archive_size, case_colliding_headers, cell_values, csv_lines, header_arrays,
                                          lossy_cell_audit, parsed_rows)
 from tidemark.operators.staging_audit import duplicate_staged_keys
-from tidemark.plans.archive import Period, Policy, archive_table, drain_stage_batches
+from tidemark.plans.archive import Period, Policy, archive_table, candidate_snapshots, drain_stage_batches
 from tidemark.sources.archive import write_archive
 from tidemark.sources.schemas import STAGING
 from tidemark.sources.staging import append_snapshots, read_staging
@@ -124,3 +124,14 @@ def test_keys_and_names_are_found_in_one_reading_of_a_payload(spark):
     assert header_arrays(staging).collect() == [("r", ["a", "b", "id"])]
     assert _plan(header_arrays(staging)).count("jsonobjectkeys") == 1
     assert _plan(staging.select(payload_id().alias("k"))).count("parsejson") == 1
+
+
+def test_rows_are_written_as_json_after_they_are_put_in_order(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write("src", spark.createDataFrame([(2, None), (1, "x")], "id bigint, note string").withColumn(
+        "at", F.lit("2020-01-01").cast("timestamp")))
+    rows = candidate_snapshots(store, Policy("src", "src", "id", "at", "staging", None), F.lit("2021-01-01").cast("timestamp"), "run")
+    assert "json" not in _plan(rows)
+    append_snapshots(store, "staging", rows, "run")
+    assert [r["payload"] for r in read_staging(store, "staging").orderBy("stage_id").collect()] == [
+        '{"id":1,"note":"x","at":"2020-01-01T00:00:00.000000+00:00"}', '{"id":2,"note":null,"at":"2020-01-01T00:00:00.000000+00:00"}']
